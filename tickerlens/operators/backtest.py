@@ -40,6 +40,6 @@ def latest_by_as_of(rows: DataFrame, end, days: int = BACKTEST_DAYS,
     the key's next row, so it is copied onto exactly those dates.
     """
     start, stop = backtest_start(end, days), as_date(end)
-    nxt = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
-    last_day = F.least(F.coalesce(F.date_sub(nxt, 1), stop), stop)
-    return rows.withColumn("as_of", F.explode(weekday_dates(F.greatest(F.col("date"), start), last_day)))
+    with_next = rows.withColumn("_next", F.lead("date").over(Window.partitionBy(*keys).orderBy("date")))
+    last_day = F.least(F.coalesce(F.date_sub(F.col("_next"), 1), stop), stop)
+    return with_next.withColumn("as_of", F.explode(weekday_dates(F.greatest(F.col("date"), start), last_day))).drop("_next")
