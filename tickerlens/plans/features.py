@@ -12,6 +12,7 @@ from tickerlens.operators.features import (
 from tickerlens.operators.metrics import regression_metrics
 from tickerlens.operators.splits import TRAIN_FRACTION, holdout_rows, train_holdout_split as split_series
 from tickerlens.plans.common import BACKTEST_TICKERS, END_DATE, chosen_tickers, clean, features, keep_tickers, raw
+from tickerlens.plans.sql import BACKTEST_CTE, CLEAN_BARS_CTE, FEATURES_CTE, MARKS_CTE, SPLIT_CTE
 from tickerlens.session import work_dir
 from tickerlens.sources.marks import read_marks
 
@@ -122,3 +123,75 @@ def sentiment_join_at_midnight(spark: SparkSession, data_dir: str, zone: str = "
     )
 
 
+
+
+# Reference SQL (DuckDB, raw tables as views) -----------------------------------------------------
+
+_FEATURE_COLS = """ticker, date, open, high, low, close, volume, open_close_change, max_day_change, lag_close,
+       daily_change, moving_avg_close, dividend, stock_split"""
+
+PRICE_FEATURE_TABLE_SQL = "WITH " + FEATURES_CTE + "\nSELECT " + _FEATURE_COLS + " FROM features"
+
+TRAIN_HOLDOUT_SPLIT_SQL = "WITH " + SPLIT_CTE + """
+SELECT ticker, date, rank, n_rows, n_train, CASE WHEN rank <= n_train THEN 'train' ELSE 'holdout' END AS split
+FROM split"""
+
+LATEST_FEATURE_ROW_SQL = "WITH " + FEATURES_CTE + """
+SELECT """ + _FEATURE_COLS + """ FROM features WHERE date <= DATE '2024-12-31'
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC) = 1"""
+
+FORECAST_FEATURE_FRAME_SQL = "WITH " + FEATURES_CTE + r""",
+latest AS (
+  SELECT * FROM features WHERE date <= DATE '2024-12-31'
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC) = 1
+),
+carried AS (
+  SELECT l.ticker, CAST(d AS DATE) AS date, open, high, low, close, volume, open_close_change, dividend, stock_split
+  FROM latest l, range(DATE '2025-01-01', DATE '2025-01-07', INTERVAL 1 DAY) t(d)
+),
+framed AS (
+  SELECT ticker, date, open, high, low, close, volume, open_close_change, high - low AS max_day_change,
+         lag(close) OVER w AS lag_close, close - lag(close) OVER w AS daily_change,
+         avg(close) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS moving_avg_close, dividend, stock_split
+  FROM carried WINDOW w AS (PARTITION BY ticker ORDER BY date)
+)
+SELECT """ + _FEATURE_COLS + " FROM framed WHERE lag_close IS NOT NULL"
+
+TRAILING_MONTH_FEATURES_SQL = "WITH " + FEATURES_CTE + """
+SELECT """ + _FEATURE_COLS + """ FROM features WHERE date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31'"""
+
+FEATURE_PREVIEW_SQL = "WITH " + FEATURES_CTE + """
+SELECT """ + _FEATURE_COLS + """ FROM features ORDER BY ticker COLLATE "C", date LIMIT 8"""
+
+AS_OF_FEATURE_HISTORY_SQL = "WITH " + BACKTEST_CTE + """
+SELECT as_of, ticker, date, rank, n_rows,
+       CASE WHEN rank <= CAST(floor(n_rows * 0.8) AS BIGINT) THEN 'train' ELSE 'holdout' END AS split,
+       close, moving_avg_close
+FROM history_split"""
+
+MOVING_AVERAGE_BASELINE_METRICS_SQL = "WITH " + SPLIT_CTE + """
+SELECT ticker, count(*) AS n_holdout,
+       sqrt(avg((moving_avg_close - close) * (moving_avg_close - close))) AS rmse,
+       avg(abs(moving_avg_close - close)) AS mae,
+       CASE WHEN var_pop(close) = 0 THEN NULL
+            ELSE 1 - avg((moving_avg_close - close) * (moving_avg_close - close)) / var_pop(close) END AS r2
+FROM split WHERE rank > n_train GROUP BY ticker"""
+
+SENTIMENT_FEATURE_TABLE_SQL = "WITH " + CLEAN_BARS_CTE + "," + MARKS_CTE.lstrip() + r""",
+joined AS (SELECT c.*, m.sentiment FROM clean c JOIN marks m USING (ticker, date)),
+derived AS (
+  SELECT ticker, date, open, high, low, close, volume,
+         CASE WHEN open = 0 THEN NULL ELSE (close - open) / open END AS open_close_change,
+         high - low AS max_day_change, lag(close) OVER w AS lag_close, close - lag(close) OVER w AS daily_change,
+         avg(close) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS moving_avg_close,
+         CAST(CASE WHEN dividends > 0 THEN 1 ELSE 0 END AS INTEGER) AS dividend,
+         CAST(CASE WHEN stock_splits <> 1 THEN 1 ELSE 0 END AS INTEGER) AS stock_split, sentiment
+  FROM joined WINDOW w AS (PARTITION BY ticker ORDER BY date)
+)
+SELECT """ + _FEATURE_COLS + """, sentiment FROM derived
+WHERE open_close_change IS NOT NULL AND lag_close IS NOT NULL"""
+
+SENTIMENT_JOIN_AT_MIDNIGHT_SQL = "WITH " + CLEAN_BARS_CTE + "," + MARKS_CTE.lstrip() + """
+SELECT c.ticker, m.date, c.bar_ts, c.close, m.sentiment
+FROM clean c JOIN marks m ON c.ticker = m.ticker
+ AND c.bar_ts = timezone('America/New_York', CAST(m.date AS TIMESTAMP))"""
