@@ -14,6 +14,9 @@ from tickerlens.operators.polarity import classify_articles, polarity_scores as
 from tickerlens.operators.summaries import article_keywords as keywords_of, summarize_articles
 from tickerlens.operators.wordfreq import approx_top_words, top_words
 from tickerlens.plans.common import BACKTEST_TICKERS, END_DATE, chosen_tickers, keep_tickers, raw
+from tickerlens.plans.sql import (
+    ARTICLES_CTE, CLASSES_CTE, HITS_CTE, MARKS_CTE, PAGES_CTE, SUMMARIES_CTE, UNIVERSE_CTE,
+)
 from tickerlens.session import work_dir
 from tickerlens.sources.marks import read_marks, unreadable_marks, write_sentiment_file
 from tickerlens.sources.news import HIT_COLUMNS, ingest_hits, unresolved_hits
@@ -264,3 +267,177 @@ def approx_news_reach(spark: SparkSession, data_dir: str, lg_k: int = HLL_LG_K)
         F.hll_sketch_estimate(F.hll_sketch_agg("link", lg_k)).alias("articles"),
         F.hll_sketch_estimate(F.hll_sketch_agg("media", lg_k)).alias("outlets"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) -----------------------------------------------------
+
+_SCORE = """CASE WHEN pos + neu + neg = 0 THEN NULL ELSE
+  (CAST(pos AS DOUBLE) / (pos + neu + neg)) * 1.0 + (CAST(neu AS DOUBLE) / (pos + neu + neg)) * 0.25
+  + (CAST(neg AS DOUBLE) / (pos + neu + neg)) * -1.0 END"""
+
+NEWS_HIT_INGEST_SQL = "WITH " + HITS_CTE + "\nSELECT * FROM hits"
+
+NEWS_SEARCH_RANGE_SQL = "WITH " + UNIVERSE_CTE + "," + HITS_CTE.lstrip() + r""",
+found AS (SELECT h.* FROM hits h WHERE h.ticker IN (SELECT ticker FROM listed)),
+firsts AS (
+  SELECT ticker, link, media, title FROM found
+  QUALIFY row_number() OVER (PARTITION BY ticker, link ORDER BY published_date ASC NULLS LAST, hit_id) = 1
+),
+pairs AS (SELECT ticker, link, min(published_date) AS published_date, count(DISTINCT hit_id) AS hits FROM found GROUP BY ALL)
+SELECT p.ticker, p.link, p.published_date, f.media, f.title, p.hits
+FROM pairs p JOIN firsts f USING (ticker, link)
+WHERE p.published_date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31'"""
+
+ARTICLE_TEXT_EXTRACTION_SQL = "WITH " + PAGES_CTE + """
+SELECT page_id, url, fetched_at, ok, media_host, title, body FROM pages"""
+
+NEWS_ARTICLES_SQL = "WITH " + ARTICLES_CTE + """
+SELECT ticker, link, date, media, headline, fetched, page_id, title, body FROM articles"""
+
+ARTICLE_KEYWORDS_SQL = "WITH " + ARTICLES_CTE + r""",
+body_tokens AS (
+  SELECT ticker, link, unnest(regexp_extract_all(lower(body), '[\pL'']+')) AS token FROM articles WHERE fetched
+),
+counted AS (
+  SELECT ticker, link, token, count(*) AS n FROM body_tokens
+  WHERE token NOT IN (SELECT term FROM lexicon WHERE kind = 'stop') GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, link ORDER BY n DESC, token COLLATE "C") AS r FROM counted
+)
+SELECT a.ticker, a.link, coalesce(k.keywords, []) AS keywords
+FROM (SELECT ticker, link FROM articles WHERE fetched) a
+LEFT JOIN (SELECT ticker, link, list(token ORDER BY r) AS keywords FROM ranked WHERE r <= 10 GROUP BY ALL) k USING (ticker, link)"""
+
+ARTICLE_SUMMARIES_SQL = "WITH " + SUMMARIES_CTE + """
+SELECT ticker, link, date, n_sentences, summary FROM summaries"""
+
+ARTICLE_POLARITY_CLASS_SQL = "WITH " + CLASSES_CTE + """
+SELECT ticker, link, date, pos, neg, class FROM classes"""
+
+DAILY_SENTIMENT_COUNTS_SQL = "WITH " + CLASSES_CTE + """
+SELECT ticker, date, count(*) FILTER (WHERE class = 'positive') AS positive,
+       count(*) FILTER (WHERE class = 'neutral') AS neutral, count(*) FILTER (WHERE class = 'negative') AS negative,
+       count(*) AS total
+FROM classes WHERE date IS NOT NULL GROUP BY ticker, date"""
+
+SENTIMENT_SHARES_SQL = "WITH " + CLASSES_CTE + r""",
+counts AS (
+  SELECT ticker, count(*) FILTER (WHERE class = 'positive') AS pos, count(*) FILTER (WHERE class = 'neutral') AS neu,
+         count(*) FILTER (WHERE class = 'negative') AS neg, count(*) AS n
+  FROM classes WHERE date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31' GROUP BY ticker
+),
+stacked AS (
+  SELECT ticker, 'Positive' AS class, pos AS count, n FROM counts UNION ALL
+  SELECT ticker, 'Neutral', neu, n FROM counts UNION ALL
+  SELECT ticker, 'Negative', neg, n FROM counts
+)
+SELECT ticker, class, count, 100.0 * count / n AS share,
+       class || ' [' || CAST(CAST(round_even(100.0 * count / n, 0) AS BIGINT) AS VARCHAR) || '%]' AS label
+FROM stacked"""
+
+TICKER_SENTIMENT_SCORE_SQL = "WITH " + UNIVERSE_CTE + "," + CLASSES_CTE.lstrip() + """,
+counts AS (
+  SELECT l.ticker,
+         count(c.class) FILTER (WHERE c.class = 'positive') AS pos, count(c.class) FILTER (WHERE c.class = 'neutral') AS neu,
+         count(c.class) FILTER (WHERE c.class = 'negative') AS neg
+  FROM listed l LEFT JOIN classes c ON c.ticker = l.ticker AND c.date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31'
+  GROUP BY l.ticker
+)
+SELECT ticker, pos, neu, neg, """ + _SCORE + """ AS score,
+       CAST(CASE WHEN """ + _SCORE + """ >= 0.7 THEN 1 ELSE 0 END AS INTEGER) AS signal
+FROM counts"""
+
+def _series_base(first: str, stop: str, base: str | None = None) -> str:
+    return (base or _SERIES_BASE).replace("@FIRST@", first).replace("@STOP@", stop)
+
+
+_SERIES_BASE = "WITH " + UNIVERSE_CTE + "," + CLASSES_CTE.lstrip() + """,
+daily AS (
+  SELECT ticker, date, count(*) FILTER (WHERE class = 'positive') AS pos,
+         count(*) FILTER (WHERE class = 'neutral') AS neu, count(*) FILTER (WHERE class = 'negative') AS neg
+  FROM classes WHERE date IS NOT NULL GROUP BY ticker, date
+),
+calendar AS (
+  SELECT l.ticker, CAST(d AS DATE) AS date FROM listed l, range(DATE '@FIRST@', DATE '@STOP@', INTERVAL 1 DAY) t(d)
+),
+filled AS (
+  SELECT c.ticker, c.date, coalesce(d.pos, 0) AS pos, coalesce(d.neu, 0) AS neu, coalesce(d.neg, 0) AS neg
+  FROM calendar c LEFT JOIN daily d USING (ticker, date)
+)"""
+
+SENTIMENT_SERIES_SQL = _series_base("2024-01-02", "2025-01-01") + """,
+running AS (
+  SELECT ticker, date,
+    sum(pos) OVER w AS pos, sum(neu) OVER w AS neu, sum(neg) OVER w AS neg
+  FROM filled WINDOW w AS (PARTITION BY ticker ORDER BY date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT ticker, date, CAST(pos AS BIGINT) AS pos, CAST(neu AS BIGINT) AS neu, CAST(neg AS BIGINT) AS neg,
+       """ + _SCORE + """ AS score, CAST(CASE WHEN """ + _SCORE + """ >= 0.7 THEN 1 ELSE 0 END AS INTEGER) AS sentiment
+FROM running WHERE date < DATE '2024-12-31'"""
+
+TRAILING_SENTIMENT_SERIES_SQL = _series_base("2023-12-27", "2024-12-31") + """,
+rolling AS (
+  SELECT ticker, date,
+    sum(pos) OVER w AS pos, sum(neu) OVER w AS neu, sum(neg) OVER w AS neg
+  FROM filled WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT ticker, date, CAST(pos AS BIGINT) AS pos, CAST(neu AS BIGINT) AS neu, CAST(neg AS BIGINT) AS neg,
+       """ + _SCORE + """ AS score, CAST(CASE WHEN """ + _SCORE + """ >= 0.7 THEN 1 ELSE 0 END AS INTEGER) AS sentiment
+FROM rolling WHERE date >= DATE '2024-01-02'"""
+
+WEEKLY_NEWS_GAIN_SQL = _series_base(
+    "2024-11-24", "2025-01-01", _SERIES_BASE.replace("FROM listed l,", "FROM (SELECT * FROM listed WHERE position < 10) l,")) + """,
+rolling AS (
+  SELECT ticker, date AS as_of,
+    sum(pos) OVER w AS pos, sum(neu) OVER w AS neu, sum(neg) OVER w AS neg
+  FROM filled WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 7 PRECEDING AND CURRENT ROW)
+),
+scored AS (SELECT *, """ + _SCORE + """ AS score FROM rolling WHERE as_of >= DATE '2024-12-01' AND isodow(as_of) <= 5)
+SELECT as_of, ticker, CAST(pos + neu + neg AS BIGINT) AS articles, score,
+  CASE WHEN score IS NULL THEN 1.0 WHEN score >= 0.7 THEN 1.5 WHEN score >= 0.3 THEN 1.0 ELSE 0.5 END AS up_gain,
+  CASE WHEN score IS NULL THEN 1.0 WHEN score >= 0.7 THEN 0.5 WHEN score >= 0.3 THEN 1.0 ELSE 1.5 END AS down_gain
+FROM scored"""
+
+SENTIMENT_MARKS_READ_SQL = "WITH " + MARKS_CTE + """
+SELECT ticker, date, sentiment, line_no, writes, conflicting FROM marks"""
+
+SENTIMENT_MARK_AGREEMENT_SQL = "WITH computed AS (" + SENTIMENT_SERIES_SQL + "),\n" + MARKS_CTE.lstrip() + """
+SELECT ticker,
+  count(*) FILTER (WHERE o.sentiment IS NOT NULL AND n.sentiment IS NOT NULL) AS both,
+  count(*) FILTER (WHERE o.sentiment = n.sentiment) AS agree,
+  count(*) FILTER (WHERE n.sentiment IS NULL) AS stored_only,
+  count(*) FILTER (WHERE o.sentiment IS NULL) AS computed_only
+FROM (SELECT ticker, date, sentiment FROM marks) o FULL JOIN (SELECT ticker, date, sentiment FROM computed) n USING (ticker, date)
+GROUP BY ticker"""
+
+WORD_FREQUENCIES_SQL = "WITH " + SUMMARIES_CTE + r""",
+words AS (
+  SELECT ticker, unnest(regexp_extract_all(lower(summary), '[\pL'']+')) AS word FROM summaries
+),
+counted AS (
+  SELECT ticker, word, count(*) AS count FROM words
+  WHERE word NOT IN (SELECT term FROM lexicon WHERE kind = 'stop') GROUP BY ALL
+)
+SELECT ticker, CAST(r AS INTEGER) AS rank, word, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY count DESC, word COLLATE "C") AS r FROM counted
+) WHERE r <= 20"""
+
+FAILED_DOWNLOAD_LIST_SQL = """
+SELECT url, count(*) AS attempts, max(fetched_at) AS last_attempt, arg_max(http_status, (fetched_at, page_id)) AS last_status
+FROM article_pages GROUP BY url
+HAVING count(*) FILTER (WHERE http_status = 200 AND html IS NOT NULL AND length(html) > 0) = 0"""
+
+TICKER_NEWS_COVERAGE_SQL = "WITH " + HITS_CTE + """,
+good AS (SELECT DISTINCT url FROM article_pages WHERE http_status = 200 AND length(html) > 0),
+pairs AS (SELECT ticker, link, min(published_date) AS date, count(*) AS n_hits FROM hits GROUP BY ALL)
+SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS articles, CAST(sum(n_hits) AS BIGINT) AS hits,
+       count(*) FILTER (WHERE link IN (SELECT url FROM good)) AS fetched,
+       1.0 - CAST(count(*) FILTER (WHERE link IN (SELECT url FROM good)) AS DOUBLE) / count(*) AS unfetched_share
+FROM pairs WHERE date IS NOT NULL GROUP BY ALL"""
+
+OUTLET_COVERAGE_SQL = "WITH " + HITS_CTE + """,
+good AS (SELECT DISTINCT url FROM article_pages WHERE http_status = 200 AND length(html) > 0)
+SELECT media, count(DISTINCT hit_id) AS hits, count(DISTINCT link) AS articles, count(DISTINCT ticker) AS tickers,
+       count(DISTINCT link) FILTER (WHERE link IN (SELECT url FROM good)) AS fetched_articles
+FROM hits GROUP BY media"""

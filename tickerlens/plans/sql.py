@@ -122,3 +122,118 @@ marks AS (
          min(sentiment) <> max(sentiment) AS conflicting
   FROM mark_lines WHERE date IS NOT NULL GROUP BY ticker, date
 )"""
+
+# Page text extraction: blocks removed, first title and story, tags to spaces, entities decoded.
+_TEXT = r"""trim(regexp_replace(replace(replace(replace(replace(replace(replace(replace(replace(
+      regexp_replace({x}, '<[^>]*>', ' ', 'g'),
+      '&quot;', '"'), '&#39;', ''''), '&lt;', '<'), '&gt;', '>'), '&nbsp;', ' '), '&middot;', '·'), '&copy;', '©'),
+      '&amp;', '&'), '\s+', ' ', 'g'))"""
+
+PAGES_CTE = r"""
+page_blocks AS (
+  SELECT page_id, url, fetched_at, http_status,
+         http_status = 200 AND html IS NOT NULL AND length(html) > 0 AS ok,
+         regexp_replace(coalesce(html, ''), '(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->', '', 'g') AS cleaned
+  FROM article_pages
+),
+pages AS (
+  SELECT page_id, url, fetched_at, http_status, coalesce(ok, false) AS ok,
+    regexp_replace(lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^@/?#]*@)?([^:/?#]*)', 1)), '^www\.', '') AS media_host,
+    CASE WHEN ok THEN """ + _TEXT.format(x=r"regexp_extract(cleaned, '(?is)<title\b[^>]*>(.*?)</title\s*>', 1)") + r""" ELSE '' END AS title,
+    CASE WHEN ok THEN """ + _TEXT.format(x=r"""CASE
+        WHEN regexp_matches(cleaned, '(?is)<article\b[^>]*>(.*?)</article\s*>') THEN regexp_extract(cleaned, '(?is)<article\b[^>]*>(.*?)</article\s*>', 1)
+        WHEN regexp_matches(cleaned, '(?is)<div\b[^>]*\bclass\s*=\s*"story"[^>]*>(.*?)</div\s*>') THEN regexp_extract(cleaned, '(?is)<div\b[^>]*\bclass\s*=\s*"story"[^>]*>(.*?)</div\s*>', 1)
+        ELSE '' END""") + r""" ELSE '' END AS body
+  FROM page_blocks
+)"""
+
+# One article per (ticker, link) with the text of its latest successful download.
+ARTICLES_CTE = HITS_CTE + "," + PAGES_CTE.lstrip() + r""",
+first_hits AS (
+  SELECT ticker, link, media, title AS headline FROM hits
+  QUALIFY row_number() OVER (PARTITION BY ticker, link ORDER BY published_date ASC NULLS LAST, hit_id) = 1
+),
+pair_stats AS (SELECT ticker, link, min(published_date) AS date, count(*) AS n_hits FROM hits GROUP BY ticker, link),
+good_pages AS (
+  SELECT url, page_id, title, body FROM pages WHERE ok
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1
+),
+articles AS (
+  SELECT s.ticker, s.link, s.date, f.media, f.headline, g.url IS NOT NULL AS fetched, g.page_id,
+         coalesce(g.title, '') AS title, coalesce(g.body, '') AS body, s.n_hits
+  FROM pair_stats s JOIN first_hits f USING (ticker, link) LEFT JOIN good_pages g ON s.link = g.url
+)"""
+
+# Five-sentence extractive summaries of the article bodies.
+SUMMARIES_CTE = ARTICLES_CTE + r""",
+stops AS (SELECT term FROM lexicon WHERE kind = 'stop'),
+sentence_lists AS (
+  SELECT ticker, link, list_filter(list_transform(
+           string_split(regexp_replace(body, '([.!?])\s+', '\1' || chr(1), 'g'), chr(1)), lambda x: trim(x)),
+         lambda x: length(x) > 0) AS sents
+  FROM articles
+),
+sentences AS (
+  SELECT ticker, link, unnest(sents) AS sentence, unnest(generate_series(1, len(sents))) AS s
+  FROM sentence_lists
+),
+sentence_tokens AS (
+  SELECT ticker, link, s, unnest(regexp_extract_all(lower(sentence), '[\pL'']+')) AS token FROM sentences
+),
+token_freq AS (
+  SELECT ticker, link, token, count(*) AS freq FROM sentence_tokens
+  WHERE token NOT IN (SELECT term FROM stops) GROUP BY ALL
+),
+sentence_sums AS (
+  SELECT t.ticker, t.link, t.s, count(*) AS n_tokens, sum(f.freq) AS fsum
+  FROM sentence_tokens t LEFT JOIN token_freq f USING (ticker, link, token) GROUP BY ALL
+),
+sentence_scores AS (
+  SELECT se.ticker, se.link, se.s, se.sentence,
+         CASE WHEN coalesce(ss.n_tokens, 0) = 0 THEN 0.0 ELSE coalesce(CAST(ss.fsum AS DOUBLE), 0.0) / ss.n_tokens END AS score
+  FROM sentences se LEFT JOIN sentence_sums ss USING (ticker, link, s)
+),
+picked AS (
+  SELECT ticker, link, count(*) AS n_sentences,
+         string_agg(sentence, ' ' ORDER BY s) FILTER (WHERE r <= 5) AS summary
+  FROM (SELECT *, row_number() OVER (PARTITION BY ticker, link ORDER BY score DESC, s) AS r FROM sentence_scores)
+  GROUP BY ticker, link
+),
+summaries AS (
+  SELECT a.ticker, a.link, a.date, a.body, CAST(coalesce(p.n_sentences, 0) AS INTEGER) AS n_sentences,
+         coalesce(p.summary, '') AS summary
+  FROM articles a LEFT JOIN picked p USING (ticker, link)
+)"""
+
+# Lexicon polarity class of each summary.
+CLASSES_CTE = SUMMARIES_CTE + r""",
+summary_tokens AS (
+  SELECT ticker, link, unnest(toks) AS token, unnest(generate_series(1, len(toks))) AS i
+  FROM (SELECT ticker, link, regexp_extract_all(lower(summary), '[\pL'']+') AS toks FROM summaries)
+),
+looked_up AS (
+  SELECT t.ticker, t.link, t.i, l.kind, l.weight,
+         lag(l.kind, 1) OVER w AS k1, lag(l.weight, 1) OVER w AS w1, lag(l.kind, 2) OVER w AS k2, lag(l.kind, 3) OVER w AS k3
+  FROM summary_tokens t LEFT JOIN lexicon l ON t.token = l.term
+  WINDOW w AS (PARTITION BY t.ticker, t.link ORDER BY t.i)
+),
+valences AS (
+  SELECT ticker, link,
+    CASE WHEN coalesce(k1 = 'negation', false) OR coalesce(k2 = 'negation', false) OR coalesce(k3 = 'negation', false)
+         THEN b * -0.74 ELSE b END AS v
+  FROM (SELECT *, CASE WHEN kind <> 'valence' OR kind IS NULL THEN NULL
+                       WHEN k1 = 'booster' AND weight > 0 THEN weight + w1
+                       WHEN k1 = 'booster' AND weight < 0 THEN weight - w1
+                       ELSE weight END AS b FROM looked_up)
+),
+sums AS (
+  SELECT ticker, link, coalesce(sum(v + 1) FILTER (WHERE v > 0), 0.0) AS pos,
+         coalesce(sum(1 - v) FILTER (WHERE v < 0), 0.0) AS neg
+  FROM valences GROUP BY ticker, link
+),
+classes AS (
+  SELECT s.ticker, s.link, s.date, coalesce(p.pos, 0.0) AS pos, coalesce(p.neg, 0.0) AS neg,
+    CASE WHEN coalesce(p.neg, 0.0) > coalesce(p.pos, 0.0) THEN 'negative'
+         WHEN coalesce(p.pos, 0.0) > coalesce(p.neg, 0.0) THEN 'positive' ELSE 'neutral' END AS class
+  FROM summaries s LEFT JOIN sums p USING (ticker, link)
+)"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.plans.common import clean, features, raw
 from tickerlens.plans.news import hits
+from tickerlens.plans.sql import FEATURES_CTE, HITS_CTE, MARKS_CTE, UNIVERSE_CTE
 from tickerlens.sources.marks import read_marks
 from tickerlens.sources.universe import universe_tickers as listing
 
@@ -31,3 +32,17 @@ def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("bars", "feature_rows", "articles", "marks")],
         "last_bar",
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) -----------------------------------------------------
+
+UNIVERSE_TICKERS_SQL = "WITH " + UNIVERSE_CTE + "\nSELECT position, ticker, doc_pos, entry_key, cik, title FROM listed"
+
+UNIVERSE_COVERAGE_SQL = "WITH " + UNIVERSE_CTE + "," + FEATURES_CTE.lstrip() + "," + HITS_CTE.lstrip() + "," + MARKS_CTE.lstrip() + """
+SELECT l.position, l.ticker,
+  (SELECT count(*) FROM clean c WHERE c.ticker = l.ticker) AS bars,
+  (SELECT count(*) FROM features f WHERE f.ticker = l.ticker) AS feature_rows,
+  (SELECT count(DISTINCT link) FROM hits h WHERE h.ticker = l.ticker) AS articles,
+  (SELECT count(*) FROM marks m WHERE m.ticker = l.ticker) AS marks,
+  (SELECT max(date) FROM clean c WHERE c.ticker = l.ticker) AS last_bar
+FROM listed l"""
