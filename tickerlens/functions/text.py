@@ -60,9 +60,13 @@ def first_title(cleaned: Column) -> Column:
 
 def first_story(cleaned: Column) -> Column:
     """Content of the first ``<article>``, else of the first ``<div class="story">``, else ''."""
+    article = F.regexp_extract(cleaned, _ARTICLE, 1)
+    story = F.regexp_extract(cleaned, _STORY, 1)
+    # An empty extract is either an empty element or no element; only then test for presence.
     return (
-        F.when(cleaned.rlike(_ARTICLE), F.regexp_extract(cleaned, _ARTICLE, 1))
-        .when(cleaned.rlike(_STORY), F.regexp_extract(cleaned, _STORY, 1))
+        F.when(article != "", article)
+        .when(cleaned.rlike(_ARTICLE), F.lit(""))
+        .when(story != "", story)
         .otherwise(F.lit(""))
     )
 

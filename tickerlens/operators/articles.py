@@ -75,3 +75,33 @@ def assemble_articles(hits: DataFrame, extracted: DataFrame) -> DataFrame:
         F.coalesce("body", F.lit("")).alias("body"),
         "n_hits",
     )
+
+
+def page_summaries(extracted: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Summary and polarity class of every link's latest successful download, once per url.
+
+    The summary depends only on the page, so it is computed right after the
+    shuffle by url that carries the page text, once per page however many
+    tickers' searches found the link.
+    """
+    from tickerlens.operators.polarity import text_classes
+    from tickerlens.operators.summaries import summarize_texts
+
+    sums = summarize_texts(latest_good_pages(extracted), lexicon, ["url"], "body")
+    classes = text_classes(sums, lexicon, key=["url"])
+    return sums.join(classes, "url")
+
+
+def article_sentiment(hits: DataFrame, extracted: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per (ticker, link): date, summary and polarity class; unfetched links get an empty, neutral summary."""
+    pairs = article_pairs(hits).select("ticker", "link", "date")
+    per_page = page_summaries(extracted, lexicon)
+    joined = pairs.join(per_page, F.col("link") == F.col("url"), "left")
+    return joined.select(
+        "ticker", "link", "date",
+        F.coalesce("n_sentences", F.lit(0)).cast("int").alias("n_sentences"),
+        F.coalesce("summary", F.lit("")).alias("summary"),
+        F.coalesce("pos", F.lit(0.0)).alias("pos"),
+        F.coalesce("neg", F.lit(0.0)).alias("neg"),
+        F.coalesce("class", F.lit("neutral")).alias("class"),
+    )

@@ -48,7 +48,8 @@ PRICE_PARAMS = BoostParams(20, 5, 32, 0.10)
 
 def fit_predict_by_group(rows: DataFrame, group_cols: Sequence[str], feature_cols: Sequence[str],
                          label_col: str, params: BoostParams, *, split_fraction: float | None = None,
-                         passthrough: Sequence[str] = (), emit: str = "scored") -> DataFrame:
+                         passthrough: Sequence[str] = (), emit: str = "scored",
+                         partitions: int | None = None) -> DataFrame:
     """Fit one model per group on its train rows and score the group's rows.
 
     ``emit='scored'`` returns holdout rows, forecast rows and rows with a true
@@ -110,7 +111,11 @@ def fit_predict_by_group(rows: DataFrame, group_cols: Sequence[str], feature_col
         out["prediction"] = pred[mask]
         return out[out_cols]
 
-    return rows.select(*needed).groupBy(*group_cols).applyInPandas(fit_group, out_schema)
+    # Groups are small and training is CPU-bound, so spread them over every core: an explicit
+    # partition count keeps adaptive execution from coalescing the groups into a few tasks.
+    parts = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    spread = rows.select(*needed).repartition(parts, *group_cols)
+    return spread.groupBy(*group_cols).applyInPandas(fit_group, out_schema)
 
 
 def history_rows(df: DataFrame) -> DataFrame:

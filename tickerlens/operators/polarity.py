@@ -26,12 +26,13 @@ COMPOUND_ALPHA = 15.0
 NEGATION_REACH = 3
 
 
-def token_valences(texts: DataFrame, lexicon: DataFrame, text_col: str = "summary") -> DataFrame:
+def token_valences(texts: DataFrame, lexicon: DataFrame, text_col: str = "summary", key=KEY) -> DataFrame:
     """One row per token of each text with its rule-adjusted valence ``v`` (null if not a valence term)."""
-    toks = texts.select(*KEY, F.posexplode(tokens(F.col(text_col))).alias("i", "token"))
+    key = list(key)
+    toks = texts.select(*key, F.posexplode_outer(tokens(F.col(text_col))).alias("i", "token"))
     lex = lexicon.select(F.col("term").alias("token"), "weight", "kind")
     toks = toks.join(F.broadcast(lex), "token", "left")
-    w = Window.partitionBy(*KEY).orderBy("i")
+    w = Window.partitionBy(*key).orderBy("i")
     base = F.when(F.col("kind") == "valence", F.col("weight"))
     prev_kind, prev_weight = F.lag("kind", 1).over(w), F.lag("weight", 1).over(w)
     boosted = (
@@ -46,41 +47,35 @@ def token_valences(texts: DataFrame, lexicon: DataFrame, text_col: str = "summar
     return toks.withColumn("v", F.when(negated, boosted * F.lit(NEGATION_SCALAR)).otherwise(boosted))
 
 
-def polarity_sums(texts: DataFrame, lexicon: DataFrame, text_col: str = "summary") -> DataFrame:
-    """Per text: pos and neg sums, the sum of valences, and the count of neutral tokens."""
+def polarity_sums(texts: DataFrame, lexicon: DataFrame, text_col: str = "summary", key=KEY) -> DataFrame:
+    """Per text: pos and neg sums, the valence sum and the neutral-token count.
+
+    A text without tokens keeps one row (zeros) through ``posexplode_outer``.
+    """
     v = F.col("v")
-    sums = token_valences(texts, lexicon, text_col).groupBy(*KEY).agg(
-        F.sum(F.when(v > 0, v + 1.0)).alias("pos_sum"),
-        F.sum(F.when(v < 0, F.lit(1.0) - v)).alias("neg_sum"),
-        F.sum(v).alias("valence_sum"),
-        F.count_if(v.isNull() | (v == 0)).alias("neutral_tokens"),
-    )
-    return texts.join(sums, KEY, "left").select(
-        *texts.columns,
-        F.coalesce("pos_sum", F.lit(0.0)).alias("pos_sum"),
-        F.coalesce("neg_sum", F.lit(0.0)).alias("neg_sum"),
-        F.coalesce("valence_sum", F.lit(0.0)).alias("valence_sum"),
-        F.coalesce("neutral_tokens", F.lit(0)).alias("neutral_tokens"),
+    return token_valences(texts, lexicon, text_col, key).groupBy(*key).agg(
+        F.coalesce(F.sum(F.when(v > 0, v + 1.0)), F.lit(0.0)).alias("pos_sum"),
+        F.coalesce(F.sum(F.when(v < 0, F.lit(1.0) - v)), F.lit(0.0)).alias("neg_sum"),
+        F.coalesce(F.sum(v), F.lit(0.0)).alias("valence_sum"),
+        F.count_if(F.col("token").isNotNull() & (v.isNull() | (v == 0))).cast("bigint").alias("neutral_tokens"),
     )
 
 
-def classify_articles(summaries: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``ticker, link, date, pos, neg, class`` for each summary; an empty summary is neutral."""
-    s = polarity_sums(summaries, lexicon)
-    return s.select(
-        "ticker", "link", "date", F.col("pos_sum").alias("pos"), F.col("neg_sum").alias("neg"),
-        classify_polarity(F.col("pos_sum"), F.col("neg_sum")).alias("class"),
-    )
+def text_classes(texts: DataFrame, lexicon: DataFrame, key=KEY, text_col: str = "summary") -> DataFrame:
+    """``key, pos, neg, class`` of each text."""
+    s = polarity_sums(texts, lexicon, text_col, key)
+    return s.select(*key, F.col("pos_sum").alias("pos"), F.col("neg_sum").alias("neg"),
+                    classify_polarity(F.col("pos_sum"), F.col("neg_sum")).alias("class"))
 
 
-def polarity_scores(summaries: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """VADER-style ``neg, neu, pos`` shares and ``compound`` score of each summary.
+def text_scores(texts: DataFrame, lexicon: DataFrame, key=KEY, text_col: str = "summary") -> DataFrame:
+    """VADER-style ``neg, neu, pos`` shares and ``compound`` score of each text.
 
     Shares divide pos, neg and the neutral-token count by their total;
-    ``compound`` is the valence sum normalised into [-1, 1]. An empty summary
+    ``compound`` is the valence sum normalised into [-1, 1]. An empty text
     scores 0 everywhere.
     """
-    s = polarity_sums(summaries, lexicon)
+    s = polarity_sums(texts, lexicon, text_col, key)
     total = F.col("pos_sum") + F.col("neg_sum") + F.col("neutral_tokens")
 
     def share(c):
@@ -88,10 +83,26 @@ def polarity_scores(summaries: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     compound = F.col("valence_sum") / F.sqrt(F.col("valence_sum") * F.col("valence_sum") + F.lit(COMPOUND_ALPHA))
     return s.select(
-        "ticker", "link", "date",
+        *key,
         share(F.col("neg_sum")).alias("neg"),
         share(F.col("neutral_tokens").cast("double")).alias("neu"),
         share(F.col("pos_sum")).alias("pos"),
         compound.alias("compound"),
     )
 
+
+def classify_articles(summaries: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``ticker, link, date, pos, neg, class`` for each article summary; an empty summary is neutral."""
+    classes = text_classes(summaries.select(*KEY, "summary"), lexicon)
+    return summaries.select(*KEY, "date").join(classes, KEY, "left").select(
+        *KEY, "date", F.coalesce("pos", F.lit(0.0)).alias("pos"), F.coalesce("neg", F.lit(0.0)).alias("neg"),
+        F.coalesce("class", F.lit("neutral")).alias("class"),
+    )
+
+
+def polarity_scores(summaries: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """VADER-style scores of each article summary, keyed by (ticker, link) with its date."""
+    scores = text_scores(summaries.select(*KEY, "summary"), lexicon)
+    return summaries.select(*KEY, "date").join(scores, KEY, "left").select(
+        *KEY, "date", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("neg", "neu", "pos", "compound")]
+    )

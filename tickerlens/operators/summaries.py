@@ -24,50 +24,67 @@ def stop_terms(lexicon: DataFrame) -> DataFrame:
 
 
 def article_keywords(articles: DataFrame, lexicon: DataFrame, k: int = KEYWORDS) -> DataFrame:
-    """The ``k`` most frequent non-stop tokens of each article body, ties by token (code-point order)."""
-    toks = articles.select(*KEY, F.explode(tokens(F.col("body"))).alias("token"))
-    toks = toks.join(F.broadcast(stop_terms(lexicon)), "token", "left_anti")
-    counts = toks.groupBy(*KEY, "token").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col("n").desc(), F.col("token")))
-    top = counts.withColumn("r", rank).where(F.col("r") <= k)
-    listed = top.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("r", "token"))).alias("kw"))
-    return (
-        articles.select(*KEY).join(listed, KEY, "left")
-        .select(*KEY, F.coalesce(F.transform("kw", lambda x: x["token"]), F.array().cast("array<string>")).alias("keywords"))
+    """The ``k`` most frequent non-stop tokens of each article body, ties by token (code-point order).
+
+    ``explode_outer`` keeps a row for a body without tokens, so every article
+    leaves one row (with an empty list) without joining back to the articles.
+    """
+    toks = articles.select(*KEY, F.explode_outer(tokens(F.col("body"))).alias("token"))
+    toks = toks.join(F.broadcast(stop_terms(lexicon)), "token", "left")
+    counted = toks.groupBy(*KEY, "token").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.col("token").isNull() | F.col("is_stop").isNotNull()).alias("skip")
     )
+    rank = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col("skip"), F.col("n").desc(), F.col("token")))
+    ranked = counted.withColumn("r", rank)
+    keep = (F.col("r") <= k) & ~F.col("skip")
+    listed = ranked.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.when(keep, F.struct("r", "token")))).alias("kw"))
+    return listed.select(*KEY, F.transform("kw", lambda x: x["token"]).alias("keywords"))
 
 
-def summarize_articles(articles: DataFrame, lexicon: DataFrame, n: int = SUMMARY_SENTENCES) -> DataFrame:
-    """Five-sentence extractive summary of each article body.
+def summarize_texts(texts: DataFrame, lexicon: DataFrame, key=("url",), text_col: str = "body",
+                    n: int = SUMMARY_SENTENCES) -> DataFrame:
+    """Five-sentence extractive summary of each text: ``key``, ``n_sentences``, ``summary``.
 
-    A token's frequency is its count in the whole body, stop terms excluded; a
+    A token's frequency is its count in the whole text, stop terms excluded; a
     sentence scores the sum of its non-stop tokens' frequencies over its token
     count (0 without tokens). The best ``n`` sentences (ties to the earlier)
-    are joined in body order. Adds ``n_sentences``; empty bodies give ''.
+    are joined in text order. ``posexplode_outer`` and ``explode_outer`` keep
+    one row for an empty text, so each text yields one row (summary '') from a
+    single pass. Every window and aggregate is keyed by the text first.
     """
-    sents = articles.select(*KEY, F.posexplode(sentences(F.col("body"))).alias("s", "sentence"))
-    toks = sents.select(*KEY, "s", "sentence", F.explode_outer(tokens(F.col("sentence"))).alias("token"))
+    key = list(key)
+    sents = texts.select(*key, F.posexplode_outer(sentences(F.col(text_col))).alias("s", "sentence"))
+    toks = sents.select(*key, "s", "sentence", F.explode_outer(tokens(F.col("sentence"))).alias("token"))
     toks = toks.join(F.broadcast(stop_terms(lexicon)), "token", "left")
-    per_token = Window.partitionBy(*KEY, "token")
+    per_token = Window.partitionBy(*key, "token")
     freq = F.when(F.col("token").isNotNull() & F.col("is_stop").isNull(), F.count(F.lit(1)).over(per_token))
     scored = (
         toks.withColumn("freq", freq)
-        .groupBy(*KEY, "s", "sentence")
+        .groupBy(*key, "s", "sentence")
         .agg(F.sum("freq").alias("f"), F.count("token").alias("t"))
         .withColumn("score", F.when(F.col("t") > 0, F.coalesce(F.col("f"), F.lit(0)) / F.col("t")).otherwise(F.lit(0.0)))
     )
-    best = Window.partitionBy(*KEY).orderBy(F.col("score").desc(), F.col("s"))
+    best = Window.partitionBy(*key).orderBy(F.col("score").desc(), F.col("s"))
     chosen = (
         scored.withColumn("r", F.row_number().over(best))
-        .groupBy(*KEY)
+        .groupBy(*key)
         .agg(
-            F.array_sort(F.collect_list(F.when(F.col("r") <= n, F.struct("s", "sentence")))).alias("picked"),
-            F.count(F.lit(1)).alias("n_sentences"),
+            F.array_sort(F.collect_list(F.when((F.col("r") <= n) & F.col("sentence").isNotNull(),
+                                               F.struct("s", "sentence")))).alias("picked"),
+            F.count("sentence").alias("n_sentences"),
         )
     )
-    summary = F.array_join(F.transform("picked", lambda x: x["sentence"]), " ")
-    return articles.join(chosen, KEY, "left").select(
-        *[c for c in articles.columns],
-        F.coalesce(F.col("n_sentences"), F.lit(0)).cast("int").alias("n_sentences"),
-        F.coalesce(summary, F.lit("")).alias("summary"),
+    return chosen.select(
+        *key,
+        F.col("n_sentences").cast("int").alias("n_sentences"),
+        F.array_join(F.transform("picked", lambda x: x["sentence"]), " ").alias("summary"),
+    )
+
+
+def summarize_articles(articles: DataFrame, lexicon: DataFrame, n: int = SUMMARY_SENTENCES) -> DataFrame:
+    """Summaries of article records keyed by (ticker, link), with their date."""
+    sums = summarize_texts(articles.select(*KEY, "body"), lexicon, KEY, "body", n)
+    return articles.select(*KEY, "date").join(sums, KEY, "left").select(
+        *KEY, "date", F.coalesce("n_sentences", F.lit(0)).alias("n_sentences"),
+        F.coalesce("summary", F.lit("")).alias("summary"),
     )

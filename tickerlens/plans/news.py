@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tickerlens.functions.dates import as_date
 from tickerlens.operators import sentiment as S
-from tickerlens.operators.articles import ARTICLE_COLUMNS, assemble_articles, extract_pages
-from tickerlens.operators.polarity import classify_articles, polarity_scores as score_polarity
-from tickerlens.operators.summaries import article_keywords as keywords_of, summarize_articles
+from tickerlens.operators.articles import ARTICLE_COLUMNS, article_sentiment, assemble_articles, extract_pages
+from tickerlens.operators.polarity import polarity_scores as score_polarity
+from tickerlens.operators.summaries import article_keywords as keywords_of
 from tickerlens.operators.wordfreq import approx_top_words, top_words
 from tickerlens.plans.common import BACKTEST_TICKERS, END_DATE, chosen_tickers, keep_tickers, raw
 from tickerlens.plans.sql import (
@@ -45,12 +45,17 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw(spark, data_dir, "lexicon")
 
 
+def sentiment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (ticker, link): date, summary and class, each page summarized and scored once."""
+    return article_sentiment(hits(spark, data_dir), pages(spark, data_dir), lexicon(spark, data_dir))
+
+
 def summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarize_articles(articles(spark, data_dir), lexicon(spark, data_dir))
+    return sentiment_rows(spark, data_dir).select("ticker", "link", "date", "n_sentences", "summary")
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify_articles(summaries(spark, data_dir), lexicon(spark, data_dir))
+    return sentiment_rows(spark, data_dir).select("ticker", "link", "date", "pos", "neg", "class")
 
 
 # Ingest and search -------------------------------------------------------------------------------
@@ -145,10 +150,17 @@ def computed_series(spark: SparkSession, data_dir: str, end=END_DATE, days: int
 
 def sentiment_series(spark: SparkSession, data_dir: str, end=END_DATE, days: int = SERIES_DAYS,
                      store: str | None = None) -> DataFrame:
-    """Each listed ticker's daily 0/1 series over expanding news windows, written as a sentiment file."""
-    series = computed_series(spark, data_dir, end, days)
-    write_sentiment_file(series, store or work_dir(spark, "sentiment_series"))
-    return series
+    """Each listed ticker's daily 0/1 series over expanding news windows, written as a sentiment file.
+
+    The series is stored once under ``<store>/series``; the sentiment file
+    (``<store>/file``) is written from the stored rows.
+    """
+    store = store or work_dir(spark, "sentiment_series")
+    table = os.path.join(store, "series")
+    computed_series(spark, data_dir, end, days).write.mode("overwrite").parquet(table)
+    series = spark.read.parquet(table)
+    write_sentiment_file(series, os.path.join(store, "file"))
+    return series.select("ticker", "date", "pos", "neu", "neg", "score", "sentiment")
 
 
 def trailing_sentiment_series(spark: SparkSession, data_dir: str, end=END_DATE, days: int = SERIES_DAYS) -> DataFrame:

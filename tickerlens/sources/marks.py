@@ -72,11 +72,15 @@ def write_sentiment_file(series: DataFrame, path: str, first_line: int = 1) -> N
 def number_lines(rows: DataFrame, first_line: int) -> DataFrame:
     """Give (ticker, date, sentiment) rows line numbers from ``first_line`` on, newest first per ticker.
 
-    Numbers are unique and increasing in (ticker, date descending) order; they
-    come from the partition index and the row's place in it, so no single task
-    numbers every row.
+    Numbers are unique and, within a ticker, increase from the newest date to
+    the oldest; they come from the partition index and the row's place in it,
+    so no single task numbers every row and no sampling pass is needed.
     """
-    ordered = rows.select("ticker", "date", "sentiment").orderBy("ticker", F.col("date").desc())
+    ordered = (
+        rows.select("ticker", "date", "sentiment")
+        .repartition("ticker")
+        .sortWithinPartitions("ticker", F.col("date").desc())
+    )
     return ordered.select(
         (F.lit(first_line) + F.monotonically_increasing_id()).alias("line_no"),
         F.date_format("date", "yyyy-MM-dd").alias("date_text"),
