@@ -108,14 +108,16 @@ def has_history(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def merge_bar_batch(spark: SparkSession, batch_raw: DataFrame, path: str, staging: str) -> dict:
+def merge_bar_batch(spark: SparkSession, batch_raw: DataFrame, path: str, staging: str,
+                    count_changes: bool = True) -> dict:
     """Upsert a batch of raw downloads into the stored history at ``path``.
 
     Only tickers that the batch touches are read and rewritten. The merged rows
     of those tickers are first written to ``staging`` (a folder the caller owns
     for this run) so the stored partitions are never read and overwritten by
     the same job. Rerunning with the same batch leaves the history unchanged.
-    Returns the counts of inserted and updated (ticker, date) keys.
+    Returns the counts of inserted and updated (ticker, date) keys (empty when
+    ``count_changes`` is false, which saves one job per batch).
     """
     incoming = latest_copies(valid_copies(batch_raw)).cache()
     touched = incoming.select("ticker").distinct()
@@ -126,6 +128,10 @@ def merge_bar_batch(spark: SparkSession, batch_raw: DataFrame, path: str, stagin
     merged_path = staging
     latest_copies(current.unionByName(incoming)).write.mode("overwrite").parquet(merged_path)
     merged = spark.read.schema(CLEAN_BARS).parquet(merged_path).select(*CLEAN_BAR_COLUMNS)
+    if not count_changes:
+        write_bar_history(merged, path)
+        incoming.unpersist()
+        return {}
     old = current.select("ticker", "date", F.col("fetched_at").alias("old_fetched"),
                          F.struct(*TIE_BREAK).alias("old_values"))
     counts = (

@@ -46,7 +46,7 @@ def ingest_bars(spark: SparkSession, landing: str, store: str, files_per_batch:
         quarantine_bars(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             os.path.join(store, "quarantine", f"batch_id={batch_id}")
         )
-        merge_bar_batch(spark, batch, history, os.path.join(store, "staging"))
+        merge_bar_batch(spark, batch, history, os.path.join(store, "staging"), count_changes=False)
 
     _run(bar_stream(spark, landing, files_per_batch), upsert, os.path.join(store, "checkpoint"))
     return read_bar_history(spark, history)
@@ -60,7 +60,7 @@ def refresh_features(spark: SparkSession, landing: str, store: str, files_per_ba
     feature_path = os.path.join(store, "features")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_bar_batch(spark, batch, history, os.path.join(store, "staging"))
+        merge_bar_batch(spark, batch, history, os.path.join(store, "staging"), count_changes=False)
         touched = batch.select("ticker").distinct()
         bars = read_bar_history(spark, history).join(touched, "ticker", "left_semi")
         write_feature_table(price_features(bars), feature_path)
