@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows, duck_rows
-from tickerlens.plans import features
+from tickerlens.plans import features, reports
 
 CASES = [
     (features.price_feature_table, features.PRICE_FEATURE_TABLE_SQL),
@@ -16,6 +16,7 @@ CASES = [
     (features.moving_average_baseline_metrics, features.MOVING_AVERAGE_BASELINE_METRICS_SQL),
     (features.sentiment_feature_table, features.SENTIMENT_FEATURE_TABLE_SQL),
     (features.sentiment_join_at_midnight, features.SENTIMENT_JOIN_AT_MIDNIGHT_SQL),
+    (reports.baseline_daily_report, reports.BASELINE_DAILY_REPORT_SQL),
 ]
 
 

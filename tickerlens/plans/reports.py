@@ -21,6 +21,7 @@ from tickerlens.plans.common import BACKTEST_TICKERS, END_DATE, chosen_tickers
 from tickerlens.plans.features import backtest_features
 from tickerlens.plans.models import RECENT_DAYS, model_summary, walk_forward_scores
 from tickerlens.plans.news import classified
+from tickerlens.plans.sql import BACKTEST_CTE
 from tickerlens.session import work_dir
 from tickerlens.sources.report import read_report, report_columns, write_report
 
@@ -109,3 +110,32 @@ def pick_accuracy_summary(spark: SparkSession, data_dir: str, end=END_DATE) -> D
         F.count_if((F.col("PredictedStockToBuy") == 1) & (F.col("ActualStockToBuy") == 1)).cast("bigint").alias("buy_hits"),
         F.count_if((F.col("PredictedStockToSell") == 1) & (F.col("ActualStockToSell") == 1)).cast("bigint").alias("sell_hits"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) -----------------------------------------------------
+
+BASELINE_DAILY_REPORT_SQL = "WITH " + BACKTEST_CTE + """,
+flagged AS (SELECT *, rank > CAST(floor(n_rows * 0.8) AS BIGINT) AS holdout FROM history_split),
+errors AS (
+  SELECT as_of, ticker, max(position) AS position,
+         sqrt(avg((moving_avg_close - close) * (moving_avg_close - close))) AS rmse
+  FROM flagged WHERE holdout GROUP BY as_of, ticker
+),
+recent AS (
+  SELECT as_of, ticker, open, close, moving_avg_close FROM flagged
+  WHERE holdout AND date >= as_of - 60
+  QUALIFY row_number() OVER (PARTITION BY as_of, ticker ORDER BY date DESC) = 1
+),
+results AS (
+  SELECT r.as_of, r.ticker, e.position, e.rmse, r.open AS actual_open, r.close AS actual_close,
+         r.moving_avg_close AS predicted_close, r.moving_avg_close - r.close AS score, r.close - r.open AS change
+  FROM recent r JOIN errors e USING (as_of, ticker)
+)
+SELECT as_of, ticker AS Stock, predicted_close AS PredictedClose, actual_open AS ActualOpen,
+  actual_close AS ActualClose, rmse AS RMSE, score AS SentimentValue,
+  CAST(row_number() OVER (PARTITION BY as_of ORDER BY score DESC, position) = 1 AS INTEGER) AS PredictedStockToBuy,
+  CAST(row_number() OVER (PARTITION BY as_of ORDER BY score ASC, position) = 1 AS INTEGER) AS PredictedStockToSell,
+  CAST(change = max(change) OVER (PARTITION BY as_of) AS INTEGER) AS ActualStockToBuy,
+  CAST(change = min(change) OVER (PARTITION BY as_of) AS INTEGER) AS ActualStockToSell,
+  change AS ActualDailyChange
+FROM results"""
