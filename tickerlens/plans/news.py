@@ -229,7 +229,7 @@ def failed_download_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pages_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw(spark, data_dir, "article_pages").select(
         "page_id", "url", "fetched_at", "http_status",
-        ((F.col("http_status") == 200) & (F.length("html") > 0)).alias("ok"),
+        ((F.col("http_status") == 200) & F.col("html").isNotNull() & (F.length("html") > 0)).alias("ok"),
     )
 
 
