@@ -175,11 +175,13 @@ def weekly_news_gain(spark: SparkSession, data_dir: str, end=END_DATE, n: int =
 
 
 def sentiment_marks_read(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The stored sentiment file resolved to one row per (ticker, date); unreadable lines are written
-    to ``store`` when one is given."""
+    """The stored sentiment file resolved to one row per (ticker, date).
+
+    Lines whose date is missing or unreadable are written to ``store`` (a
+    fresh work folder by default) so they can be inspected.
+    """
     lines = raw(spark, data_dir, "sentiment_marks")
-    if store:
-        unreadable_marks(lines).write.mode("overwrite").parquet(store)
+    unreadable_marks(lines).write.mode("overwrite").parquet(store or work_dir(spark, "unreadable_marks"))
     return read_marks(lines)
 
 
