@@ -62,6 +62,7 @@ def test_clean_is_order_independent_and_idempotent(spark):
     ("yesterday", None),
     ("Feb 30, 2024", None),
     ("99999999999999999999 days ago", None),
+    ("99999999 days ago", None),
     (None, None),
 ])
 def test_published_date(spark, text, expected):

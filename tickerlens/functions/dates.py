@@ -37,10 +37,16 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+# Days from 1970-01-01 back to 0001-01-01, the earliest date every client can represent.
+FIRST_UNIX_DAY = -719162
+
+
 def utc_date_minus_micros(ts: Column, micros: Column) -> Column:
-    """UTC calendar date of ``ts`` moved back by a number of microseconds; null on overflow."""
+    """UTC calendar date of ``ts`` moved back by a number of microseconds; null on overflow or
+    before year 1."""
     shifted = F.try_subtract(F.unix_micros(ts), micros)
-    return F.date_from_unix_date(F.floor(shifted / F.lit(MICROS_PER_DAY)).cast("int"))
+    days = F.floor(shifted / F.lit(MICROS_PER_DAY))
+    return F.when(days >= FIRST_UNIX_DAY, F.date_from_unix_date(days.cast("int")))
 
 
 def micros_between(later: Column, earlier: Column) -> Column:
