@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.functions.sentiment import classify_polarity
 from tickerlens.functions.text import tokens
+from tickerlens.operators.sizing import broadcast_if_small
 
 KEY = ["ticker", "link"]
 # Factor applied to a valence that follows a negation within three tokens.
@@ -31,7 +32,7 @@ def token_valences(texts: DataFrame, lexicon: DataFrame, text_col: str = "summar
     key = list(key)
     toks = texts.select(*key, F.posexplode_outer(tokens(F.col(text_col))).alias("i", "token"))
     lex = lexicon.select(F.col("term").alias("token"), "weight", "kind")
-    toks = toks.join(F.broadcast(lex), "token", "left")
+    toks = toks.join(broadcast_if_small(lex), "token", "left")
     w = Window.partitionBy(*key).orderBy("i")
     base = F.when(F.col("kind") == "valence", F.col("weight"))
     prev_kind, prev_weight = F.lag("kind", 1).over(w), F.lag("weight", 1).over(w)

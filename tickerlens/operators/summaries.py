@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.functions.text import sentences, tokens
+from tickerlens.operators.sizing import broadcast_if_small
 
 KEY = ["ticker", "link"]
 KEYWORDS = 10
@@ -30,7 +31,7 @@ def article_keywords(articles: DataFrame, lexicon: DataFrame, k: int = KEYWORDS)
     leaves one row (with an empty list) without joining back to the articles.
     """
     toks = articles.select(*KEY, F.explode_outer(tokens(F.col("body"))).alias("token"))
-    toks = toks.join(F.broadcast(stop_terms(lexicon)), "token", "left")
+    toks = toks.join(broadcast_if_small(stop_terms(lexicon)), "token", "left")
     counted = toks.groupBy(*KEY, "token").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.col("token").isNull() | F.col("is_stop").isNotNull()).alias("skip")
     )
@@ -55,7 +56,7 @@ def summarize_texts(texts: DataFrame, lexicon: DataFrame, key=("url",), text_col
     key = list(key)
     sents = texts.select(*key, F.posexplode_outer(sentences(F.col(text_col))).alias("s", "sentence"))
     toks = sents.select(*key, "s", "sentence", F.explode_outer(tokens(F.col("sentence"))).alias("token"))
-    toks = toks.join(F.broadcast(stop_terms(lexicon)), "token", "left")
+    toks = toks.join(broadcast_if_small(stop_terms(lexicon)), "token", "left")
     per_token = Window.partitionBy(*key, "token")
     freq = F.when(F.col("token").isNotNull() & F.col("is_stop").isNull(), F.count(F.lit(1)).over(per_token))
     scored = (

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.functions.text import tokens
+from tickerlens.operators.sizing import broadcast_if_small
 from tickerlens.operators.summaries import stop_terms
 
 TOP_WORDS = 20
@@ -24,7 +25,7 @@ SKETCH_CAPACITY = 2000
 def ticker_words(texts: DataFrame, lexicon: DataFrame, text_col: str = "summary") -> DataFrame:
     """One row per non-stop token of each ticker's texts."""
     words = texts.select("ticker", F.explode(tokens(F.col(text_col))).alias("token"))
-    return words.join(F.broadcast(stop_terms(lexicon)), "token", "left_anti").select(
+    return words.join(broadcast_if_small(stop_terms(lexicon)), "token", "left_anti").select(
         "ticker", F.col("token").alias("word")
     )
 
