@@ -77,3 +77,18 @@ def test_streaming_ingest_survives_restart_and_replay(spark, scratch):
         parts.where(F.col("p") == i).drop("p").coalesce(1).write.mode("append").parquet(landing)
     out = ingest_bars(spark, landing, store)
     assert sorted(out.collect()) == sorted(clean_bars(raw).collect())
+
+
+def test_continuous_ingest_picks_up_new_files(spark, scratch):
+    rows = [bar("C", d, float(d), 1) for d in range(2, 9)]
+    raw = spark.createDataFrame(rows, PRICE_BARS)
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    raw.where("close < 5").coalesce(1).write.parquet(landing)
+    query = ingest_bars(spark, landing, store, interval="1 second")
+    try:
+        query.processAllAvailable()
+        raw.where("close >= 5").coalesce(1).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(read_bar_history(spark, os.path.join(store, "history")).collect()) == sorted(clean_bars(raw).collect())

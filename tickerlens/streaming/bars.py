@@ -24,21 +24,27 @@ def bar_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> D
     return spark.readStream.schema(PRICE_BARS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def start(writer, interval: str | None):
+    """Start a stream writer: consume what has landed and stop, or keep running every ``interval``."""
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None
 
 
-def ingest_bars(spark: SparkSession, landing: str, store: str, files_per_batch: int = 1) -> DataFrame:
+def _run(stream: DataFrame, handler, checkpoint: str, interval: str | None = None):
+    return start(stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint), interval)
+
+
+def ingest_bars(spark: SparkSession, landing: str, store: str, files_per_batch: int = 1,
+                interval: str | None = None):
     """Consume every landed bar file into ``<store>/history``; rejected rows go to ``<store>/quarantine``.
 
     Progress lives in ``<store>/checkpoint``; rerunning after a stop resumes
-    there, and a replayed batch merges to the same rows.
+    there, and a replayed batch merges to the same rows. Without ``interval``
+    the job consumes what has landed and returns the stored history; with one
+    (e.g. ``"1 minute"``) it keeps running and returns the ``StreamingQuery``.
     """
     history = os.path.join(store, "history")
 
@@ -48,12 +54,16 @@ def ingest_bars(spark: SparkSession, landing: str, store: str, files_per_batch:
         )
         merge_bar_batch(spark, batch, history, os.path.join(store, "staging"), count_changes=False)
 
-    _run(bar_stream(spark, landing, files_per_batch), upsert, os.path.join(store, "checkpoint"))
-    return read_bar_history(spark, history)
+    query = _run(bar_stream(spark, landing, files_per_batch), upsert, os.path.join(store, "checkpoint"), interval)
+    return query or read_bar_history(spark, history)
 
 
-def refresh_features(spark: SparkSession, landing: str, store: str, files_per_batch: int = 1) -> DataFrame:
-    """Keep ``<store>/features`` equal to the feature table of the stored clean history."""
+def refresh_features(spark: SparkSession, landing: str, store: str, files_per_batch: int = 1,
+                     interval: str | None = None):
+    """Keep ``<store>/features`` equal to the feature table of the stored clean history.
+
+    Returns the feature table, or the running ``StreamingQuery`` with ``interval``.
+    """
     from tickerlens.plans.features import read_feature_table, write_feature_table
 
     history = os.path.join(store, "history")
@@ -65,5 +75,5 @@ def refresh_features(spark: SparkSession, landing: str, store: str, files_per_ba
         bars = read_bar_history(spark, history).join(touched, "ticker", "left_semi")
         write_feature_table(price_features(bars), feature_path)
 
-    _run(bar_stream(spark, landing, files_per_batch), upsert, os.path.join(store, "checkpoint"))
-    return read_feature_table(spark, feature_path)
+    query = _run(bar_stream(spark, landing, files_per_batch), upsert, os.path.join(store, "checkpoint"), interval)
+    return query or read_feature_table(spark, feature_path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerlens.functions.dates import utc_date
 from tickerlens.schemas import ARTICLE_PAGES, NEWS_HITS
 from tickerlens.sources.news import HIT_COLUMNS, resolve_hits
+from tickerlens.streaming.bars import start
 
 
 def hit_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -20,7 +21,8 @@ def page_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
     return spark.readStream.schema(ARTICLE_PAGES).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def ingest_hits_stream(spark: SparkSession, landing: str, store: str, files_per_batch: int = 1) -> DataFrame:
+def ingest_hits_stream(spark: SparkSession, landing: str, store: str, files_per_batch: int = 1,
+                       interval: str | None = None):
     """Deduplicate hits by hit_id across all batches and restarts into ``<store>/hits``.
 
     The seen hit_ids live in the streaming state store (checkpointed), and the
@@ -29,19 +31,18 @@ def ingest_hits_stream(spark: SparkSession, landing: str, store: str, files_per_
     """
     table = os.path.join(store, "hits")
     deduped = resolve_hits(hit_stream(spark, landing, files_per_batch)).dropDuplicates(["hit_id"])
-    query = (
+    writer = (
         deduped.writeStream.format("parquet")
         .option("path", table)
         .option("checkpointLocation", os.path.join(store, "checkpoint"))
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    return spark.read.schema(deduped.schema).parquet(table).select(*HIT_COLUMNS)
+    query = start(writer, interval)
+    return query or spark.read.schema(deduped.schema).parquet(table).select(*HIT_COLUMNS)
 
 
-def hit_counts_stream(spark: SparkSession, landing: str, store: str, files_per_batch: int = 1) -> DataFrame:
+def hit_counts_stream(spark: SparkSession, landing: str, store: str, files_per_batch: int = 1,
+                      interval: str | None = None):
     """Running hits and distinct links per (ticker, UTC search date).
 
     Copies are dropped by hit_id first; each batch's updated counts are written
@@ -61,14 +62,11 @@ def hit_counts_stream(spark: SparkSession, landing: str, store: str, files_per_b
             "overwrite"
         ).parquet(os.path.join(log, f"batch_id={batch_id}"))
 
-    query = (
-        counts.writeStream.outputMode("update").foreachBatch(record)
-        .option("checkpointLocation", os.path.join(store, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
+    writer = counts.writeStream.outputMode("update").foreachBatch(record).option(
+        "checkpointLocation", os.path.join(store, "checkpoint")
     )
-    query.awaitTermination()
-    return current_counts(spark, log)
+    query = start(writer, interval)
+    return query or current_counts(spark, log)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -85,7 +83,8 @@ def current_counts(spark: SparkSession, log: str) -> DataFrame:
 
 
 def sentiment_signal_stream(spark: SparkSession, hit_landing: str, page_landing: str, universe: DataFrame,
-                            lexicon: DataFrame, store: str, end, days: int = 365, files_per_batch: int = 1) -> DataFrame:
+                            lexicon: DataFrame, store: str, end, days: int = 365, files_per_batch: int = 1,
+                            interval: str | None = None):
     """Keep the week-back daily sentiment signal current as hits and pages arrive.
 
     Both streams land in stored tables (each batch under its own batch id, so
@@ -140,13 +139,8 @@ def sentiment_signal_stream(spark: SparkSession, hit_landing: str, page_landing:
         )
         batch.unpersist()
 
-    query = (
-        merged.writeStream.foreachBatch(rescore)
-        .option("checkpointLocation", os.path.join(store, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(signal).select("ticker", "date", "pos", "neu", "neg", "score", "sentiment")
+    writer = merged.writeStream.foreachBatch(rescore).option("checkpointLocation", os.path.join(store, "checkpoint"))
+    query = start(writer, interval)
+    return query or spark.read.parquet(signal).select("ticker", "date", "pos", "neu", "neg", "score", "sentiment")
 
 
