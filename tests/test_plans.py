@@ -40,3 +40,10 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     plan = plan_of(news.approx_news_reach(spark, sf0001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "published_text" in scan and "title" not in scan
+
+
+def test_report_trains_once(spark, sf0001):
+    from tickerlens.plans import reports
+
+    plan = plan_of(reports.model_results(spark, sf0001))
+    assert plan.count("FlatMapGroupsInPandas") == 1

@@ -19,7 +19,7 @@ from tickerlens.operators.sentiment import weekly_gains
 from tickerlens.operators.splits import train_holdout_split as split_series
 from tickerlens.plans.common import BACKTEST_TICKERS, END_DATE, chosen_tickers
 from tickerlens.plans.features import backtest_features
-from tickerlens.plans.models import RECENT_DAYS, model_summary, walk_forward_scores
+from tickerlens.plans.models import RECENT_DAYS, walk_forward_scores
 from tickerlens.plans.news import classified
 from tickerlens.plans.sql import BACKTEST_CTE
 from tickerlens.session import work_dir
@@ -43,14 +43,31 @@ def finish_report(results: DataFrame, store: str | None, spark: SparkSession, na
     return read_report(spark, path)
 
 
-def model_results(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS) -> DataFrame:
+def model_results(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
+                  recent_days: int = RECENT_DAYS) -> DataFrame:
+    """Per (as_of, ticker): forecast, holdout RMSE, latest recent actual bar and listing position.
+
+    One aggregate over the scored rows, so the models are trained once. Groups
+    without a holdout row dated ``as_of - recent_days .. as_of`` are left out.
+    """
     scored = walk_forward_scores(spark, data_dir, end, n)
-    models = model_summary(scored)
-    actual = latest_recent_actual(scored.where(F.col("split") == "holdout"))
-    positions = scored.where(F.col("kind") == "forecast").groupBy("as_of", "ticker").agg(F.max("position").alias("position"))
+    holdout = F.col("split") == "holdout"
+    recent = holdout & (F.col("date") >= F.date_sub(F.col("as_of"), recent_days))
+    is_fc = F.col("kind") == "forecast"
+    err2 = (F.col("prediction") - F.col("close")) ** 2
+    results = scored.groupBy("as_of", "ticker").agg(
+        F.sqrt(F.avg(F.when(holdout, err2))).alias("rmse"),
+        F.max_by("prediction", F.when(is_fc, F.col("date"))).alias("forecast"),
+        F.max_by(F.struct("open", "close"), F.when(recent, F.col("date"))).alias("actual"),
+        F.max("position").alias("position"),
+    )
     return (
-        models.join(actual, ["as_of", "ticker"]).join(positions, ["as_of", "ticker"])
-        .withColumn("predicted_close", F.col("forecast"))
+        results.where(F.col("actual").isNotNull())
+        .select(
+            "as_of", "ticker", "position", "rmse",
+            F.col("actual.open").alias("actual_open"), F.col("actual.close").alias("actual_close"),
+            F.col("forecast").alias("predicted_close"),
+        )
         .withColumn("delta", F.col("predicted_close") - F.col("actual_close"))
     )
 
