@@ -1,7 +1,6 @@
 """Hand-worked cases for the operators, on small rows built here."""
 
 import datetime as dt
-import math
 
 import pytest
 from pyspark.sql import functions as F
