@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlens.operators.boosting import BoostedTrees
+from tickerlens.operators.shipping import ship_package
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,7 @@ def fit_predict_by_group(rows: DataFrame, group_cols: Sequence[str], feature_col
     without a train row return nothing. Output: group columns, ``date``,
     ``kind``, ``split``, ``n_train``, the passthrough columns and ``prediction``.
     """
+    ship_package()
     group_cols, feature_cols, passthrough = list(group_cols), list(feature_cols), list(passthrough)
     has_keep = "keep" in rows.columns
     has_split = "split" in rows.columns and split_fraction is None

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.functions.text import tokens
+from tickerlens.operators.shipping import ship_package
 from tickerlens.operators.sizing import broadcast_if_small
 from tickerlens.operators.summaries import stop_terms
 
@@ -91,6 +92,7 @@ def _merge_sketches(capacity: int, k: int):
 def approx_top_words(texts: DataFrame, lexicon: DataFrame, k: int = TOP_WORDS, capacity: int = SKETCH_CAPACITY,
                      text_col: str = "summary") -> DataFrame:
     """Estimated ``k`` most frequent words per ticker in one pass over the tokens with bounded memory."""
+    ship_package()
     words = ticker_words(texts, lexicon, text_col)
     partial = words.mapInPandas(_partition_sketch(capacity), "ticker string, word string, count long, total long")
     return partial.groupBy("ticker").applyInPandas(
