@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tickerlens.plans import features, models, reports
@@ -54,3 +56,22 @@ def test_sentiment_forecast_uses_twelve_features(spark, sf001):
     assert rows and all(r.sentiment in (0, 1) for r in rows)
     metrics = {r.ticker for r in models.sentiment_model_metrics(spark, sf001).collect()}
     assert {r.ticker for r in rows} <= metrics
+
+
+def test_forecast_accuracy_matches_brute_force(spark, sf001):
+    from tickerlens.plans import common
+
+    fc = models.walk_forward_forecasts(spark, sf001).collect()
+    closes = {(r.ticker, r.date): r.close for r in common.clean(spark, sf001).collect()}
+    pairs = {}
+    for r in fc:
+        if (r.ticker, r.date) in closes:
+            key = (r.ticker, (r.date - r.as_of).days)
+            pairs.setdefault(key, []).append((r.prediction - closes[(r.ticker, r.date)], r.close - closes[(r.ticker, r.date)]))
+    got = {(r.ticker, r.horizon): r for r in reports.forecast_accuracy_by_horizon(spark, sf001).collect()}
+    assert set(got) == set(pairs) and pairs
+    for key, errs in pairs.items():
+        r = got[key]
+        assert r.pairs == len(errs)
+        assert r.mae == pytest.approx(sum(abs(e) for e, _ in errs) / len(errs))
+        assert r.naive_rmse == pytest.approx((sum(n * n for _, n in errs) / len(errs)) ** 0.5)

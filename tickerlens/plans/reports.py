@@ -17,7 +17,7 @@ from tickerlens.operators.backtest import BACKTEST_DAYS, as_of_history
 from tickerlens.operators.picks import add_picks
 from tickerlens.operators.sentiment import weekly_gains
 from tickerlens.operators.splits import train_holdout_split as split_series
-from tickerlens.plans.common import BACKTEST_TICKERS, END_DATE, chosen_tickers
+from tickerlens.plans.common import BACKTEST_TICKERS, END_DATE, chosen_tickers, clean
 from tickerlens.plans.features import backtest_features
 from tickerlens.plans.models import RECENT_DAYS, walk_forward_scores
 from tickerlens.plans.news import classified
@@ -156,3 +156,29 @@ SELECT as_of, ticker AS Stock, predicted_close AS PredictedClose, actual_open AS
   CAST(change = min(change) OVER (PARTITION BY as_of) AS INTEGER) AS ActualStockToSell,
   change AS ActualDailyChange
 FROM results"""
+
+
+def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS) -> DataFrame:
+    """How good the walk-forward projections were, per ticker and days ahead.
+
+    Every forecast row (dated as_of + 2 .. as_of + 6) is paired with the
+    ticker's clean bar of that calendar date, when one exists (weekends and
+    holidays have none). Per (ticker, horizon): the number of pairs, the mean
+    absolute error and the RMSE of the forecast against the actual close, and
+    the same errors of the naive forecast that the price stays at the carried
+    close.
+    """
+    forecasts = walk_forward_scores(spark, data_dir, end, n).where(F.col("kind") == "forecast").select(
+        "as_of", "ticker", "date", F.col("close").alias("carried_close"), "prediction"
+    )
+    actual = clean(spark, data_dir).select("ticker", "date", F.col("close").alias("actual_close"))
+    paired = forecasts.join(actual, ["ticker", "date"]).withColumn("horizon", F.datediff("date", "as_of"))
+    err = F.col("prediction") - F.col("actual_close")
+    naive = F.col("carried_close") - F.col("actual_close")
+    return paired.groupBy("ticker", "horizon").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(naive)).alias("naive_mae"),
+        F.sqrt(F.avg(naive * naive)).alias("naive_rmse"),
+    )
