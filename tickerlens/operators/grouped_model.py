@@ -102,7 +102,7 @@ def fit_predict_by_group(rows: DataFrame, group_cols: Sequence[str], feature_col
         else:
             mask = (split == "holdout") | (~history)
             if has_keep:
-                mask |= pdf["keep"].fillna(False).to_numpy(dtype=bool)
+                mask |= pdf["keep"].eq(True).to_numpy(dtype=bool)
         out = pd.DataFrame({c: pdf.loc[mask, c].to_numpy() for c in group_cols})
         out["date"] = pdf.loc[mask, "date"].to_numpy()
         out["kind"] = pdf.loc[mask, "kind"].to_numpy()
