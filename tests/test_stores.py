@@ -92,3 +92,11 @@ def test_continuous_ingest_picks_up_new_files(spark, scratch):
     finally:
         query.stop()
     assert sorted(read_bar_history(spark, os.path.join(store, "history")).collect()) == sorted(clean_bars(raw).collect())
+
+
+def test_merge_into_empty_history_inserts_everything(spark, scratch):
+    batch = spark.createDataFrame([bar("A", d, 1.0 + d, 1) for d in range(2, 6)] + [bar("A", 2, 9.0, 2)], PRICE_BARS)
+    history = os.path.join(scratch, "history")
+    assert merge_bar_batch(spark, batch, history, os.path.join(scratch, "staging")) == {"inserted": 4, "updated": 0}
+    assert sorted(read_bar_history(spark, history).collect()) == sorted(clean_bars(batch).collect())
+    assert merge_bar_batch(spark, batch, history, os.path.join(scratch, "staging")) == {"inserted": 0, "updated": 0}

@@ -120,11 +120,13 @@ def merge_bar_batch(spark: SparkSession, batch_raw: DataFrame, path: str, stagin
     ``count_changes`` is false, which saves one job per batch).
     """
     incoming = latest_copies(valid_copies(batch_raw)).cache()
+    if not has_history(spark, path):
+        write_bar_history(incoming, path)
+        inserted = read_bar_history(spark, path).count() if count_changes else None
+        incoming.unpersist()
+        return {"inserted": inserted, "updated": 0} if count_changes else {}
     touched = incoming.select("ticker").distinct()
-    if has_history(spark, path):
-        current = read_bar_history(spark, path).join(touched, "ticker", "left_semi")
-    else:
-        current = spark.createDataFrame([], CLEAN_BARS)
+    current = read_bar_history(spark, path).join(touched, "ticker", "left_semi")
     merged_path = staging
     latest_copies(current.unionByName(incoming)).write.mode("overwrite").parquet(merged_path)
     merged = spark.read.schema(CLEAN_BARS).parquet(merged_path).select(*CLEAN_BAR_COLUMNS)
