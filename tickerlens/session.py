@@ -37,8 +37,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        if root.startswith("file:"):
-            root = root[len("file:"):]
         return root
     if not sc.master.startswith("local"):
         raise RuntimeError(
@@ -51,7 +49,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "tickerlens", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_root(spark), "tickerlens", f"{name}-{uuid.uuid4().hex[:12]}")
