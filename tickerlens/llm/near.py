@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.llm.components import components
 from tickerlens.llm.hashing import minhashes, permutations, shingle_hashes, slices, word_hashes
-from tickerlens.llm.tables import read, stored
+from tickerlens.llm.tables import among, read, stored
 from tickerlens.operators.shipping import ship_package
 
 COORDINATES = 64
@@ -118,7 +118,7 @@ def confirmed_links(texts: DataFrame, suspects: DataFrame, words: int, percent:
                  pa.array([s.tobytes() for s, _ in found], pa.binary()), pa.array([m.tobytes() for _, m in found], pa.binary())],
                 ["node", "cluster", "blocks", "block", "shingles", "signature"])
 
-    members = texts.join(dealt, F.col("doc_id") == F.col("node")).select("node", "cluster", "blocks", "block", "text")
+    members = among(texts, suspects.select("node"), "doc_id").join(dealt, F.col("doc_id") == F.col("node")).select("node", "cluster", "blocks", "block", "text")
     full = members.mapInArrow(sets, "node long, cluster long, blocks int, block int, shingles binary, signature binary")
     # Each two blocks of a cluster meet in one task.
     met = full.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
