@@ -33,6 +33,19 @@ def test_merge_upserts_only_touched_tickers(spark, scratch):
     assert sorted(read_bar_history(spark, history).collect()) == expected
 
 
+def test_interrupted_merge_is_finished_by_the_next(spark, scratch):
+    old = spark.createDataFrame([bar("A", d, 10.0 + d, 1) for d in range(2, 8)] + [bar("B", 2, 5.0, 1)], PRICE_BARS)
+    history, staging = os.path.join(scratch, "history"), os.path.join(scratch, "staging")
+    write_bar_history(clean_bars(old), history)
+    batch = spark.createDataFrame([bar("A", 9, 20.0, 5)], PRICE_BARS)
+    merge_bar_batch(spark, batch, history, staging)
+    # As if the job had died after a ticker's old folder was deleted and before the new one was in place.
+    os.rename(os.path.join(history, "ticker=A"), os.path.join(scratch, "lost"))
+    os.rename(os.path.join(staging, "_PUBLISHED"), os.path.join(scratch, "mark"))
+    merge_bar_batch(spark, batch, history, staging)
+    assert sorted(read_bar_history(spark, history).collect()) == sorted(clean_bars(old.unionByName(batch)).collect())
+
+
 def test_report_rerun_replaces_its_date(spark, scratch):
     def report(as_of, stock, close):
         row = [stock, close, 1.0, close, 0.5, 0.1, 1, 0, 1, 0, 0.2]

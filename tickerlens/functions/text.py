@@ -26,13 +26,13 @@ HTML_ENTITIES = [
 
 _BLOCKS = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
 _TITLE = r"(?is)<title\b[^>]*>(.*?)</title\s*>"
-_ARTICLE = r"(?is)<article\b[^>]*>(.*?)</article\s*>"
-_STORY = r"(?is)<div\b[^>]*\bclass\s*=\s*\"story\"[^>]*>(.*?)</div\s*>"
+_ARTICLE = r"(?is)<article(?:\s[^>]*)?>(.*?)</article\s*>"
+_STORY = r"(?is)<div\s(?:[^>]*\s)?class\s*=\s*\"story\"[^>]*>(.*?)</div\s*>"
 
 
 def tokens(text: Column) -> Column:
     """Array of lower-cased word tokens; empty for null text."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0), F.lower)
 
 
 def sentences(text: Column) -> Column:
@@ -51,7 +51,7 @@ def page_text(fragment: Column) -> Column:
     out = F.regexp_replace(fragment, r"<[^>]*>", " ")
     for entity, char in HTML_ENTITIES:
         out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.trim(F.regexp_replace(out, r"\s+", " "))
+    return F.trim(F.regexp_replace(out, r"[\s\pZ]+", " "))
 
 
 def first_title(cleaned: Column) -> Column:

@@ -30,11 +30,14 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_features(clean(spark, data_dir))
 
 
-def chosen_tickers(spark: SparkSession, data_dir: str, tickers=None, n: int = 0) -> DataFrame:
-    """The tickers a job covers: an explicit list, the first ``n`` listed, or all listed."""
+def chosen_tickers(spark: SparkSession, data_dir: str, tickers=None, n: int = 0, numbered: bool = False) -> DataFrame:
+    """The tickers a job covers: an explicit list, the first ``n`` listed, or all listed.
+
+    ``numbered`` asks for their ``position`` too: the place in the given list or in the listing.
+    """
     if tickers is not None:
         return ticker_list(spark, tickers)
-    if n > 0:
+    if n > 0 or numbered:
         return universe_tickers(raw(spark, data_dir, "universe"), n).select("ticker", "position")
     return listed_tickers(raw(spark, data_dir, "universe")).select("ticker")
 

@@ -13,7 +13,9 @@ from tickerlens.operators.metrics import regression_metrics
 from tickerlens.operators.splits import TRAIN_FRACTION, holdout_rows, train_holdout_split as split_series
 from tickerlens.plans.common import BACKTEST_TICKERS, END_DATE, chosen_tickers, clean, features, keep_tickers, raw
 from tickerlens.plans.sql import BACKTEST_CTE, CLEAN_BARS_CTE, FEATURES_CTE, MARKS_CTE, SPLIT_CTE
+from tickerlens.schemas import CLEAN_BARS
 from tickerlens.session import work_dir
+from tickerlens.sources.bars import clean_bars
 from tickerlens.sources.marks import read_marks
 
 FEATURE_SCHEMA_COLUMNS = ["ticker"] + FEATURE_ROW
@@ -33,7 +35,8 @@ def write_feature_table(feats: DataFrame, path: str) -> None:
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FEATURE_SCHEMA_COLUMNS)
+    layout = price_features(spark.createDataFrame([], CLEAN_BARS)).select(*FEATURE_SCHEMA_COLUMNS).schema
+    return spark.read.schema(layout).parquet(path).select(*FEATURE_SCHEMA_COLUMNS)
 
 
 def price_feature_table(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -71,13 +74,16 @@ def feature_preview(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame
     return feature_row(preview(features(spark, data_dir), n))
 
 
-def backtest_features(spark: SparkSession, data_dir: str, n: int = BACKTEST_TICKERS) -> DataFrame:
-    """Feature rows of the tickers a backtest covers, with their listing position."""
-    chosen = chosen_tickers(spark, data_dir, n=n)
-    feats = keep_tickers(features(spark, data_dir), chosen, bounded=n > 0)
-    if "position" in chosen.columns:
-        feats = feats.join(F.broadcast(chosen) if n > 0 else chosen, "ticker")
-    return feats
+def backtest_features(spark: SparkSession, data_dir: str, n: int = BACKTEST_TICKERS, tickers=None) -> DataFrame:
+    """Feature rows of the tickers a backtest covers, with their position.
+
+    These are the given ``tickers``, or the first ``n`` listed, or with ``n=0``
+    all listed. Other tickers' bars are dropped before they are cleaned.
+    """
+    chosen = chosen_tickers(spark, data_dir, tickers, n, numbered=True)
+    bounded = tickers is not None or n > 0
+    bars = keep_tickers(raw(spark, data_dir, "price_bars"), chosen, bounded)
+    return price_features(clean_bars(bars)).join(F.broadcast(chosen) if bounded else chosen, "ticker")
 
 
 def as_of_feature_history(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,

@@ -54,8 +54,9 @@ def series_scores(feats: DataFrame, as_of, feature_cols, params: BoostParams, ca
     return fit_predict_by_group(rows, ["ticker"], feature_cols, "close", params, passthrough=list(passthrough) + list(carried))
 
 
-def price_scores(spark: SparkSession, data_dir: str, as_of=END_DATE, params: BoostParams = PRICE_PARAMS) -> DataFrame:
-    return series_scores(features(spark, data_dir), as_of, FEATURE_COLUMNS, params)
+def price_scores(spark: SparkSession, data_dir: str, as_of=END_DATE, params: BoostParams = PRICE_PARAMS,
+                 trailing_days: int = TRAILING_DAYS) -> DataFrame:
+    return series_scores(features(spark, data_dir), as_of, FEATURE_COLUMNS, params, trailing_days=trailing_days)
 
 
 def price_model_holdout_metrics(spark: SparkSession, data_dir: str, params: BoostParams = PRICE_PARAMS) -> DataFrame:
@@ -77,10 +78,10 @@ def recent_holdout_predictions(spark: SparkSession, data_dir: str, as_of=END_DAT
 
 
 def price_model_trailing_scores(spark: SparkSession, data_dir: str, as_of=END_DATE, days: int = TRAILING_DAYS) -> DataFrame:
-    """The last thirty days of each modelled ticker's features, training rows included, scored."""
+    """The last ``days`` days of each modelled ticker's features, training rows included, scored."""
     end = as_date(as_of)
     return (
-        price_scores(spark, data_dir, as_of)
+        price_scores(spark, data_dir, as_of, trailing_days=days)
         .where((F.col("kind") == "history") & F.col("date").between(F.date_sub(end, days), end))
         .select("ticker", "date", "open", "close", "prediction")
     )
@@ -137,14 +138,14 @@ def next_close_model(spark: SparkSession, data_dir: str, params: BoostParams = P
 
 def walk_forward_scores(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
                         days: int = BACKTEST_DAYS, params: BoostParams = BACKTEST_PARAMS,
-                        fraction: float = TRAIN_FRACTION) -> DataFrame:
+                        fraction: float = TRAIN_FRACTION, tickers=None) -> DataFrame:
     """One model per (as_of, ticker) on the history known at as_of, all in one job.
 
     History rows are fanned out to every later as-of date and split inside
     each group (first 80% by date train); each group's forecast frame is
     built in Spark from its latest row and scored by the same model.
     """
-    feats = backtest_features(spark, data_dir, n)
+    feats = backtest_features(spark, data_dir, n, tickers)
     history = as_of_history(feats, end, days).withColumn("kind", F.lit("history")).withColumn(
         "keep", F.col("date") >= F.date_sub(F.col("as_of"), TRAILING_DAYS)
     )
@@ -167,29 +168,33 @@ def model_summary(scored: DataFrame) -> DataFrame:
     )
 
 
-def per_ticker_as_of_models(spark: SparkSession, data_dir: str, end=END_DATE) -> DataFrame:
+def per_ticker_as_of_models(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
+                            tickers=None) -> DataFrame:
     """Holdout RMSE and final forecast of every (as_of, ticker) backtest model."""
-    return model_summary(walk_forward_scores(spark, data_dir, end)).select("as_of", "ticker", "n_train", "rmse", "forecast")
+    return model_summary(walk_forward_scores(spark, data_dir, end, n, tickers=tickers)).select("as_of", "ticker", "n_train", "rmse", "forecast")
 
 
-def walk_forward_forecasts(spark: SparkSession, data_dir: str, end=END_DATE) -> DataFrame:
+def walk_forward_forecasts(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
+                           tickers=None) -> DataFrame:
     """Each backtest date's five-day projection per ticker."""
-    return walk_forward_scores(spark, data_dir, end).where(F.col("kind") == "forecast").select(
+    return walk_forward_scores(spark, data_dir, end, n, tickers=tickers).where(F.col("kind") == "forecast").select(
         "as_of", "ticker", "date", "close", "prediction"
     )
 
 
-def walk_forward_trailing_scores(spark: SparkSession, data_dir: str, end=END_DATE) -> DataFrame:
+def walk_forward_trailing_scores(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
+                                 tickers=None) -> DataFrame:
     """Each backtest date's last thirty days per ticker, scored by that date's model."""
-    scored = walk_forward_scores(spark, data_dir, end)
+    scored = walk_forward_scores(spark, data_dir, end, n, tickers=tickers)
     return scored.where(
         (F.col("kind") == "history") & (F.col("date") >= F.date_sub(F.col("as_of"), TRAILING_DAYS))
     ).select("as_of", "ticker", "date", "open", "close", "prediction")
 
 
-def walk_forward_error_summary(spark: SparkSession, data_dir: str, end=END_DATE) -> DataFrame:
+def walk_forward_error_summary(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
+                               tickers=None) -> DataFrame:
     """Per ticker: how many backtest models, and the least, mean and greatest holdout RMSE."""
-    models = per_ticker_as_of_models(spark, data_dir, end)
+    models = per_ticker_as_of_models(spark, data_dir, end, n, tickers)
     return models.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("as_of_count"), F.min("rmse").alias("min_rmse"),
         F.avg("rmse").alias("mean_rmse"), F.max("rmse").alias("max_rmse"),

@@ -44,13 +44,13 @@ def finish_report(results: DataFrame, store: str | None, spark: SparkSession, na
 
 
 def model_results(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
-                  recent_days: int = RECENT_DAYS) -> DataFrame:
+                  recent_days: int = RECENT_DAYS, tickers=None) -> DataFrame:
     """Per (as_of, ticker): forecast, holdout RMSE, latest recent actual bar and listing position.
 
     One aggregate over the scored rows, so the models are trained once. Groups
     without a holdout row dated ``as_of - recent_days .. as_of`` are left out.
     """
-    scored = walk_forward_scores(spark, data_dir, end, n)
+    scored = walk_forward_scores(spark, data_dir, end, n, tickers=tickers)
     holdout = F.col("split") == "holdout"
     recent = holdout & (F.col("date") >= F.date_sub(F.col("as_of"), recent_days))
     is_fc = F.col("kind") == "forecast"
@@ -73,17 +73,17 @@ def model_results(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BAC
 
 
 def daily_pick_report(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
-                      store: str | None = None) -> DataFrame:
+                      store: str | None = None, tickers=None) -> DataFrame:
     """The backtest report with the walk-forward models; score is the predicted move."""
-    results = model_results(spark, data_dir, end, n).withColumn("score", F.col("delta"))
+    results = model_results(spark, data_dir, end, n, tickers=tickers).withColumn("score", F.col("delta"))
     return finish_report(results, store, spark, "daily_pick_report")
 
 
 def daily_pick_report_with_news(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
-                                store: str | None = None) -> DataFrame:
+                                store: str | None = None, tickers=None) -> DataFrame:
     """The backtest report with the predicted move scaled by the past week's news gain."""
-    gains = weekly_gains(classified(spark, data_dir), chosen_tickers(spark, data_dir, n=n), end, BACKTEST_DAYS)
-    results = model_results(spark, data_dir, end, n).join(
+    gains = weekly_gains(classified(spark, data_dir), chosen_tickers(spark, data_dir, tickers, n), end, BACKTEST_DAYS)
+    results = model_results(spark, data_dir, end, n, tickers=tickers).join(
         gains.select("as_of", "ticker", "up_gain", "down_gain"), ["as_of", "ticker"], "left"
     )
     up, down = F.coalesce("up_gain", F.lit(1.0)), F.coalesce("down_gain", F.lit(1.0))
@@ -92,9 +92,9 @@ def daily_pick_report_with_news(spark: SparkSession, data_dir: str, end=END_DATE
 
 
 def baseline_daily_report(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
-                          store: str | None = None) -> DataFrame:
+                          store: str | None = None, tickers=None) -> DataFrame:
     """The report with the seven-bar average standing in for the model, so every value is checkable."""
-    history = split_series(as_of_history(backtest_features(spark, data_dir, n), end, BACKTEST_DAYS),
+    history = split_series(as_of_history(backtest_features(spark, data_dir, n, tickers), end, BACKTEST_DAYS),
                            keys=("as_of", "ticker"))
     holdout = history.where(F.col("split") == "holdout")
     err2 = (F.col("moving_avg_close") - F.col("close")) ** 2
@@ -115,9 +115,10 @@ def baseline_daily_report(spark: SparkSession, data_dir: str, end=END_DATE, n: i
     return finish_report(results, store, spark, "baseline_daily_report")
 
 
-def pick_accuracy_summary(spark: SparkSession, data_dir: str, end=END_DATE) -> DataFrame:
+def pick_accuracy_summary(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
+                          tickers=None) -> DataFrame:
     """Per ticker over the backtest: days, predicted and actual picks, and days both agreed."""
-    r = daily_pick_report(spark, data_dir, end)
+    r = daily_pick_report(spark, data_dir, end, n, tickers=tickers)
     return r.groupBy("Stock").agg(
         F.count(F.lit(1)).alias("days"),
         F.sum("PredictedStockToBuy").cast("bigint").alias("buy_picks"),
@@ -158,7 +159,8 @@ SELECT as_of, ticker AS Stock, predicted_close AS PredictedClose, actual_open AS
 FROM results"""
 
 
-def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS) -> DataFrame:
+def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
+                                 tickers=None) -> DataFrame:
     """How good the walk-forward projections were, per ticker and days ahead.
 
     Every forecast row (dated as_of + 2 .. as_of + 6) is paired with the
@@ -168,7 +170,7 @@ def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str, end=END_DAT
     the same errors of the naive forecast that the price stays at the carried
     close.
     """
-    forecasts = walk_forward_scores(spark, data_dir, end, n).where(F.col("kind") == "forecast").select(
+    forecasts = walk_forward_scores(spark, data_dir, end, n, tickers=tickers).where(F.col("kind") == "forecast").select(
         "as_of", "ticker", "date", F.col("close").alias("carried_close"), "prediction"
     )
     actual = clean(spark, data_dir).select("ticker", "date", F.col("close").alias("actual_close"))

@@ -127,7 +127,7 @@ marks AS (
 _TEXT = r"""trim(regexp_replace(replace(replace(replace(replace(replace(replace(replace(replace(
       regexp_replace({x}, '<[^>]*>', ' ', 'g'),
       '&quot;', '"'), '&#39;', ''''), '&lt;', '<'), '&gt;', '>'), '&nbsp;', ' '), '&middot;', '·'), '&copy;', '©'),
-      '&amp;', '&'), '\s+', ' ', 'g'))"""
+      '&amp;', '&'), '[\s\pZ]+', ' ', 'g'))"""
 
 PAGES_CTE = r"""
 page_blocks AS (
@@ -141,8 +141,8 @@ pages AS (
     regexp_replace(lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^@/?#]*@)?([^:/?#]*)', 1)), '^www\.', '') AS media_host,
     CASE WHEN ok THEN """ + _TEXT.format(x=r"regexp_extract(cleaned, '(?is)<title\b[^>]*>(.*?)</title\s*>', 1)") + r""" ELSE '' END AS title,
     CASE WHEN ok THEN """ + _TEXT.format(x=r"""CASE
-        WHEN regexp_matches(cleaned, '(?is)<article\b[^>]*>(.*?)</article\s*>') THEN regexp_extract(cleaned, '(?is)<article\b[^>]*>(.*?)</article\s*>', 1)
-        WHEN regexp_matches(cleaned, '(?is)<div\b[^>]*\bclass\s*=\s*"story"[^>]*>(.*?)</div\s*>') THEN regexp_extract(cleaned, '(?is)<div\b[^>]*\bclass\s*=\s*"story"[^>]*>(.*?)</div\s*>', 1)
+        WHEN regexp_matches(cleaned, '(?is)<article(?:\s[^>]*)?>(.*?)</article\s*>') THEN regexp_extract(cleaned, '(?is)<article(?:\s[^>]*)?>(.*?)</article\s*>', 1)
+        WHEN regexp_matches(cleaned, '(?is)<div\s(?:[^>]*\s)?class\s*=\s*"story"[^>]*>(.*?)</div\s*>') THEN regexp_extract(cleaned, '(?is)<div\s(?:[^>]*\s)?class\s*=\s*"story"[^>]*>(.*?)</div\s*>', 1)
         ELSE '' END""") + r""" ELSE '' END AS body
   FROM page_blocks
 )"""
@@ -178,7 +178,7 @@ sentences AS (
   FROM sentence_lists
 ),
 sentence_tokens AS (
-  SELECT ticker, link, s, unnest(regexp_extract_all(lower(sentence), '[\pL'']+')) AS token FROM sentences
+  SELECT ticker, link, s, unnest(list_transform(regexp_extract_all(sentence, '[\pL'']+'), lambda t: lower(t))) AS token FROM sentences
 ),
 token_freq AS (
   SELECT ticker, link, token, count(*) AS freq FROM sentence_tokens
@@ -209,7 +209,7 @@ summaries AS (
 CLASSES_CTE = SUMMARIES_CTE + r""",
 summary_tokens AS (
   SELECT ticker, link, unnest(toks) AS token, unnest(generate_series(1, len(toks))) AS i
-  FROM (SELECT ticker, link, regexp_extract_all(lower(summary), '[\pL'']+') AS toks FROM summaries)
+  FROM (SELECT ticker, link, list_transform(regexp_extract_all(summary, '[\pL'']+'), lambda t: lower(t)) AS toks FROM summaries)
 ),
 looked_up AS (
   SELECT t.ticker, t.link, t.i, l.kind, l.weight,

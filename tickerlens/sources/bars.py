@@ -9,6 +9,8 @@ again, or older copies, never changes the result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ PRICE_COLUMNS = ["open", "high", "low", "close"]
 # Among valid copies with the same download time, the greatest of these values wins.
 TIE_BREAK = ["close", "open", "high", "low", "volume", "dividends", "stock_splits"]
 
+# Stands in a staging folder whose rows have reached the history.
+PUBLISHED = "_PUBLISHED"
+
 
 def rejection_reason(bars: DataFrame) -> Column:
     """Why a raw row fails validation, or null for a valid row; the first matching reason wins."""
@@ -101,13 +106,34 @@ def read_bar_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_BARS).parquet(path).select(*CLEAN_BAR_COLUMNS)
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def has_history(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
+def publish_merged(spark: SparkSession, staging: str, path: str) -> None:
+    """Replace the tickers staged by a merge, then mark the staged rows as published.
+
+    Replacing a ticker deletes its folder before the new one takes its place.
+    If the job dies in between, the staged rows still hold the whole history of
+    these tickers and the next merge publishes them again.
+    """
+    write_bar_history(spark.read.schema(CLEAN_BARS).parquet(staging), path)
+    fs, mark = _file_system(spark, os.path.join(staging, PUBLISHED))
+    fs.create(mark, True).close()
+
+
+def finish_interrupted_merge(spark: SparkSession, staging: str, path: str) -> None:
+    """Publish staged rows that an earlier merge completed but did not get to publish in whole."""
+    if has_history(spark, os.path.join(staging, "_SUCCESS")) and not has_history(spark, os.path.join(staging, PUBLISHED)):
+        publish_merged(spark, staging, path)
+
+
 def merge_bar_batch(spark: SparkSession, batch_raw: DataFrame, path: str, staging: str,
                     count_changes: bool = True) -> dict:
     """Upsert a batch of raw downloads into the stored history at ``path``.
@@ -115,10 +141,12 @@ def merge_bar_batch(spark: SparkSession, batch_raw: DataFrame, path: str, stagin
     Only tickers that the batch touches are read and rewritten. The merged rows
     of those tickers are first written to ``staging`` (a folder the caller owns
     for this run) so the stored partitions are never read and overwritten by
-    the same job. Rerunning with the same batch leaves the history unchanged.
+    the same job, and a merge that was interrupted is finished by the next one
+    with the same ``staging``. Rerunning with the same batch leaves the history unchanged.
     Returns the counts of inserted and updated (ticker, date) keys (empty when
     ``count_changes`` is false, which saves one job per batch).
     """
+    finish_interrupted_merge(spark, staging, path)
     incoming = latest_copies(valid_copies(batch_raw)).cache()
     if not has_history(spark, path):
         write_bar_history(incoming, path)
@@ -131,7 +159,7 @@ def merge_bar_batch(spark: SparkSession, batch_raw: DataFrame, path: str, stagin
     latest_copies(current.unionByName(incoming)).write.mode("overwrite").parquet(merged_path)
     merged = spark.read.schema(CLEAN_BARS).parquet(merged_path).select(*CLEAN_BAR_COLUMNS)
     if not count_changes:
-        write_bar_history(merged, path)
+        publish_merged(spark, staging, path)
         incoming.unpersist()
         return {}
     old = current.select("ticker", "date", F.col("fetched_at").alias("old_fetched"),
@@ -147,6 +175,6 @@ def merge_bar_batch(spark: SparkSession, batch_raw: DataFrame, path: str, stagin
         )
         .first()
     )
-    write_bar_history(merged, path)
+    publish_merged(spark, staging, path)
     incoming.unpersist()
     return {"inserted": int(counts["inserted"] or 0), "updated": int(counts["updated"] or 0)}

@@ -39,5 +39,5 @@ def universe_tickers(universe: DataFrame, n: int = 0) -> DataFrame:
 
 
 def ticker_list(spark, tickers) -> DataFrame:
-    """A one-column DataFrame of given ticker symbols, compared exactly."""
-    return spark.createDataFrame([(t,) for t in tickers], "ticker string").distinct()
+    """The given ticker symbols, compared exactly, with their 0-based ``position`` in the list."""
+    return spark.createDataFrame([(t, i) for i, t in enumerate(dict.fromkeys(tickers))], "ticker string, position int")
