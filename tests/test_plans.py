@@ -47,3 +47,17 @@ def test_report_trains_once(spark, sf0001):
 
     plan = plan_of(reports.model_results(spark, sf0001))
     assert plan.count("FlatMapGroupsInPandas") == 1
+
+
+@pytest.mark.parametrize("job", [news.article_summaries, news.article_polarity_class, news.polarity_scores],
+                         ids=["summaries", "classes", "scores"])
+def test_pages_are_split_into_sentences_once(spark, sf0001, job):
+    lines = [line for line in plan_of(job(spark, sf0001)).splitlines() if "Generate posexplode" in line]
+    assert sum("[s#" in line for line in lines) == 1
+
+
+def test_range_jobs_drop_other_pages_before_extracting_text(spark, sf0001):
+    _, pages = news.wanted(spark, sf0001, "2024-12-01", "2024-12-31")
+    _, every = news.wanted(spark, sf0001)
+    assert "LeftSemi" in plan_of(pages)
+    assert 0 < pages.count() < every.count()

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.functions.text import first_story, first_title, page_text, strip_blocks, url_host
+from tickerlens.operators.polarity import text_classes, text_scores
+from tickerlens.operators.summaries import summarize_texts
 
 PAGE_COLUMNS = ["page_id", "url", "fetched_at", "ok", "media_host", "title", "body"]
 ARTICLE_COLUMNS = ["ticker", "link", "date", "media", "headline", "fetched", "page_id", "title", "body"]
@@ -77,31 +79,38 @@ def assemble_articles(hits: DataFrame, extracted: DataFrame) -> DataFrame:
     )
 
 
+def pages_of(pages: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The downloads of the given articles, so that no other page is cleaned or summarised."""
+    return pages.join(pairs.select(F.col("link").alias("url")).distinct(), "url", "left_semi")
+
+
 def page_summaries(extracted: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Summary and polarity class of every link's latest successful download, once per url.
+    """``url, n_sentences, summary`` of every link's latest successful download.
 
-    The summary depends only on the page, so it is computed right after the
-    shuffle by url that carries the page text, once per page however many
-    tickers' searches found the link.
+    The summary depends only on the page, so it is computed once per page
+    however many tickers' searches found the link.
     """
-    from tickerlens.operators.polarity import text_classes
-    from tickerlens.operators.summaries import summarize_texts
-
-    sums = summarize_texts(latest_good_pages(extracted), lexicon, ["url"], "body")
-    classes = text_classes(sums, lexicon, key=["url"])
-    return sums.join(classes, "url")
+    return summarize_texts(latest_good_pages(extracted), lexicon, ["url"], "body")
 
 
-def article_sentiment(hits: DataFrame, extracted: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per (ticker, link): date, summary and polarity class; unfetched links get an empty, neutral summary."""
-    pairs = article_pairs(hits).select("ticker", "link", "date")
-    per_page = page_summaries(extracted, lexicon)
+def with_page_values(pairs: DataFrame, per_page: DataFrame, missing: dict) -> DataFrame:
+    """``ticker, link, date`` and the page's columns named in ``missing``, whose values articles without a page get."""
     joined = pairs.join(per_page, F.col("link") == F.col("url"), "left")
-    return joined.select(
-        "ticker", "link", "date",
-        F.coalesce("n_sentences", F.lit(0)).cast("int").alias("n_sentences"),
-        F.coalesce("summary", F.lit("")).alias("summary"),
-        F.coalesce("pos", F.lit(0.0)).alias("pos"),
-        F.coalesce("neg", F.lit(0.0)).alias("neg"),
-        F.coalesce("class", F.lit("neutral")).alias("class"),
-    )
+    return joined.select("ticker", "link", "date", *[F.coalesce(c, F.lit(v)).alias(c) for c, v in missing.items()])
+
+
+def article_summaries(pairs: DataFrame, extracted: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each article's summary; '' where no download succeeded."""
+    return with_page_values(pairs, page_summaries(extracted, lexicon), {"n_sentences": 0, "summary": ""})
+
+
+def article_classes(pairs: DataFrame, extracted: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each article's polarity sums and class; neutral where no download succeeded."""
+    classes = text_classes(page_summaries(extracted, lexicon), lexicon, ["url"])
+    return with_page_values(pairs, classes, {"pos": 0.0, "neg": 0.0, "class": "neutral"})
+
+
+def article_scores(pairs: DataFrame, extracted: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each article's polarity shares and compound score; 0 where no download succeeded."""
+    scores = text_scores(page_summaries(extracted, lexicon), lexicon, ["url"])
+    return with_page_values(pairs, scores, dict.fromkeys(["neg", "neu", "pos", "compound"], 0.0))

@@ -90,20 +90,3 @@ def text_scores(texts: DataFrame, lexicon: DataFrame, key=KEY, text_col: str = "
         share(F.col("pos_sum")).alias("pos"),
         compound.alias("compound"),
     )
-
-
-def classify_articles(summaries: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``ticker, link, date, pos, neg, class`` for each article summary; an empty summary is neutral."""
-    classes = text_classes(summaries.select(*KEY, "summary"), lexicon)
-    return summaries.select(*KEY, "date").join(classes, KEY, "left").select(
-        *KEY, "date", F.coalesce("pos", F.lit(0.0)).alias("pos"), F.coalesce("neg", F.lit(0.0)).alias("neg"),
-        F.coalesce("class", F.lit("neutral")).alias("class"),
-    )
-
-
-def polarity_scores(summaries: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """VADER-style scores of each article summary, keyed by (ticker, link) with its date."""
-    scores = text_scores(summaries.select(*KEY, "summary"), lexicon)
-    return summaries.select(*KEY, "date").join(scores, KEY, "left").select(
-        *KEY, "date", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("neg", "neu", "pos", "compound")]
-    )

@@ -15,6 +15,7 @@ from tickerlens.functions.dates import as_date, day_range
 from tickerlens.functions.sentiment import buy_signal, down_gain, news_score, up_gain
 
 CLASSES = [("Positive", "pos"), ("Neutral", "neu"), ("Negative", "neg")]
+WEEK = 7
 
 
 def class_counts(classified: DataFrame, keys) -> DataFrame:
@@ -78,7 +79,7 @@ def expanding_series(classified: DataFrame, tickers: DataFrame, end, days: int =
     )
 
 
-def trailing_series(classified: DataFrame, tickers: DataFrame, end, days: int = 365, width: int = 7) -> DataFrame:
+def trailing_series(classified: DataFrame, tickers: DataFrame, end, days: int = 365, width: int = WEEK) -> DataFrame:
     """Rows dated ``end - i`` (i = 1 .. days-1), each counting the articles dated in [d - width + 1, d]."""
     end_c = as_date(end)
     first_row = F.date_sub(end_c, days - 1)
@@ -92,7 +93,7 @@ def trailing_series(classified: DataFrame, tickers: DataFrame, end, days: int =
     )
 
 
-def weekly_gains(classified: DataFrame, tickers: DataFrame, end, days: int = 31, lookback: int = 7) -> DataFrame:
+def weekly_gains(classified: DataFrame, tickers: DataFrame, end, days: int = 31, lookback: int = WEEK) -> DataFrame:
     """Per backtest weekday ``as_of`` in the ``days`` dates ending at ``end`` and ticker: the score of
     the articles dated in [as_of - lookback, as_of] and the gain factors for predicted rises and falls."""
     end_c = as_date(end)

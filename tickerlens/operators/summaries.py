@@ -49,20 +49,22 @@ def summarize_texts(texts: DataFrame, lexicon: DataFrame, key=("url",), text_col
     A token's frequency is its count in the whole text, stop terms excluded; a
     sentence scores the sum of its non-stop tokens' frequencies over its token
     count (0 without tokens). The best ``n`` sentences (ties to the earlier)
-    are joined in text order. ``posexplode_outer`` and ``explode_outer`` keep
-    one row for an empty text, so each text yields one row (summary '') from a
-    single pass. Every window and aggregate is keyed by the text first.
+    are joined in text order. ``posexplode_outer`` keeps one row for an empty
+    text, so each text yields one row (summary '') from a single pass. Only the
+    first token of a sentence carries the sentence's text through the sorts.
+    Every window and aggregate is keyed by the text first.
     """
     key = list(key)
     sents = texts.select(*key, F.posexplode_outer(sentences(F.col(text_col))).alias("s", "sentence"))
-    toks = sents.select(*key, "s", "sentence", F.explode_outer(tokens(F.col("sentence"))).alias("token"))
+    toks = sents.select(*key, "s", "sentence", F.posexplode_outer(tokens(F.col("sentence"))).alias("i", "token"))
+    toks = toks.select(*key, "s", "token", F.when(F.coalesce("i", F.lit(0)) == 0, F.col("sentence")).alias("sentence"))
     toks = toks.join(broadcast_if_small(stop_terms(lexicon)), "token", "left")
     per_token = Window.partitionBy(*key, "token")
     freq = F.when(F.col("token").isNotNull() & F.col("is_stop").isNull(), F.count(F.lit(1)).over(per_token))
     scored = (
         toks.withColumn("freq", freq)
-        .groupBy(*key, "s", "sentence")
-        .agg(F.sum("freq").alias("f"), F.count("token").alias("t"))
+        .groupBy(*key, "s")
+        .agg(F.sum("freq").alias("f"), F.count("token").alias("t"), F.max("sentence").alias("sentence"))
         .withColumn("score", F.when(F.col("t") > 0, F.coalesce(F.col("f"), F.lit(0)) / F.col("t")).otherwise(F.lit(0.0)))
     )
     best = Window.partitionBy(*key).orderBy(F.col("score").desc(), F.col("s"))
@@ -80,12 +82,3 @@ def summarize_texts(texts: DataFrame, lexicon: DataFrame, key=("url",), text_col
         F.col("n_sentences").cast("int").alias("n_sentences"),
         F.array_join(F.transform("picked", lambda x: x["sentence"]), " ").alias("summary"),
     )
-
-
-def summarize_articles(articles: DataFrame, lexicon: DataFrame, n: int = SUMMARY_SENTENCES) -> DataFrame:
-    """Summaries of article records keyed by (ticker, link), with their date."""
-    sums = summarize_texts(articles.select(*KEY, "body"), lexicon, KEY, "body", n)
-    return articles.select(*KEY, "date").join(sums, KEY, "left").select(
-        *KEY, "date", F.coalesce("n_sentences", F.lit(0)).alias("n_sentences"),
-        F.coalesce("summary", F.lit("")).alias("summary"),
-    )

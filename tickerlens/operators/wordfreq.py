@@ -1,26 +1,21 @@
 """Most common words per ticker: exact counts and a bounded-memory estimate.
 
-The estimate uses mergeable Misra-Gries summaries (Agarwal et al., 2012): each
-task keeps at most ``capacity`` counters per ticker while it streams its
-tokens, and the per-task summaries are merged per ticker. Every estimated
-count is below the true count by at most ``T / (capacity + 1)`` where T is the
-ticker's token total, so ``capacity >= 1000`` keeps the error within 0.001 T.
+The estimate is Spark's mergeable frequent-items sketch. With ``tracked`` words
+per ticker an estimated count is off by at most ``3.5 * T / tracked``, where T
+is the ticker's token total; the default keeps that below 0.001 T.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.functions.text import tokens
-from tickerlens.operators.shipping import ship_package
 from tickerlens.operators.sizing import broadcast_if_small
 from tickerlens.operators.summaries import stop_terms
 
 TOP_WORDS = 20
-SKETCH_CAPACITY = 2000
+TRACKED_WORDS = 6000
 
 
 def ticker_words(texts: DataFrame, lexicon: DataFrame, text_col: str = "summary") -> DataFrame:
@@ -38,63 +33,12 @@ def top_words(texts: DataFrame, lexicon: DataFrame, k: int = TOP_WORDS, text_col
     return counts.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select("ticker", "rank", "word", "count")
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most ``capacity`` counters."""
-    if len(counts) <= capacity:
-        return counts
-    cut = np.partition(counts.to_numpy(), len(counts) - capacity - 1)[len(counts) - capacity - 1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _partition_sketch(capacity: int):
-    def run(batches):
-        sketches: dict = {}
-        totals: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            vc = pdf.groupby(["ticker", "word"]).size()
-            for ticker, part in vc.groupby(level=0):
-                part = part.droplevel(0)
-                totals[ticker] = totals.get(ticker, 0) + int(part.sum())
-                cur = sketches.get(ticker)
-                merged = part if cur is None else cur.add(part, fill_value=0)
-                sketches[ticker] = _reduce(merged, capacity)
-        rows = []
-        for ticker, sk in sketches.items():
-            rows.append(pd.DataFrame({"ticker": ticker, "word": sk.index.astype(object), "count": sk.to_numpy(dtype=np.int64),
-                                      "total": np.int64(0)}))
-            rows.append(pd.DataFrame({"ticker": [ticker], "word": [None], "count": [np.int64(0)], "total": [np.int64(totals[ticker])]}))
-        if rows:
-            yield pd.concat(rows, ignore_index=True)
-
-    return run
-
-
-def _merge_sketches(capacity: int, k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        words = pdf[pdf["word"].notna()]
-        merged = _reduce(words.groupby("word")["count"].sum(), capacity)
-        top = merged.reset_index()
-        top.columns = ["word", "count"]
-        top = top.sort_values(["count", "word"], ascending=[False, True], kind="mergesort").head(k)
-        return pd.DataFrame({
-            "ticker": pdf["ticker"].iloc[0],
-            "rank": np.arange(1, len(top) + 1, dtype=np.int32),
-            "word": top["word"].to_numpy(dtype=object),
-            "count": top["count"].to_numpy(dtype=np.int64),
-        })
-
-    return run
-
-
-def approx_top_words(texts: DataFrame, lexicon: DataFrame, k: int = TOP_WORDS, capacity: int = SKETCH_CAPACITY,
+def approx_top_words(texts: DataFrame, lexicon: DataFrame, k: int = TOP_WORDS, tracked: int = TRACKED_WORDS,
                      text_col: str = "summary") -> DataFrame:
-    """Estimated ``k`` most frequent words per ticker in one pass over the tokens with bounded memory."""
-    ship_package()
-    words = ticker_words(texts, lexicon, text_col)
-    partial = words.mapInPandas(_partition_sketch(capacity), "ticker string, word string, count long, total long")
-    return partial.groupBy("ticker").applyInPandas(
-        _merge_sketches(capacity, k), "ticker string, rank int, word string, count long"
+    """Estimated ``k`` most frequent words per ticker, ranked by estimate, ties by word."""
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(tracked))
+    found = ticker_words(texts, lexicon, text_col).groupBy("ticker").agg(top.alias("top"))
+    ranked = F.array_sort(F.transform("top", lambda x: F.struct((-x["count"]).alias("less"), x["item"].alias("word"))))
+    return found.select("ticker", F.posexplode(ranked).alias("i", "w")).select(
+        "ticker", (F.col("i") + 1).cast("int").alias("rank"), "w.word", (-F.col("w.less")).alias("count")
     )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tickerlens.functions.dates import as_date
 from tickerlens.operators import sentiment as S
-from tickerlens.operators.articles import ARTICLE_COLUMNS, article_sentiment, assemble_articles, extract_pages
-from tickerlens.operators.polarity import polarity_scores as score_polarity
+from tickerlens.operators.articles import ARTICLE_COLUMNS, article_classes, article_scores, assemble_articles, extract_pages, pages_of
+from tickerlens.operators.articles import article_summaries as summaries_of
 from tickerlens.operators.summaries import article_keywords as keywords_of
 from tickerlens.operators.wordfreq import approx_top_words, top_words
 from tickerlens.plans.common import BACKTEST_TICKERS, END_DATE, chosen_tickers, keep_tickers, raw
@@ -45,17 +45,37 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw(spark, data_dir, "lexicon")
 
 
-def sentiment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (ticker, link): date, summary and class, each page summarized and scored once."""
-    return article_sentiment(hits(spark, data_dir), pages(spark, data_dir), lexicon(spark, data_dir))
+def wanted(spark: SparkSession, data_dir: str, start=None, end=None, tickers: DataFrame | None = None):
+    """Articles as ``ticker, link, date`` with the text of the pages they need.
+
+    With ``start`` and ``end`` only articles first published in that range
+    count, with ``tickers`` only those about one of them; other pages are left out
+    before their text is extracted.
+    """
+    found = hits(spark, data_dir)
+    if tickers is not None:
+        found = found.join(tickers.select("ticker"), "ticker", "left_semi")
+    pairs = found.groupBy("ticker", "link").agg(F.min("published_date").alias("date"))
+    downloads = raw(spark, data_dir, "article_pages")
+    if start is not None:
+        pairs = pairs.where(F.col("date").between(as_date(start), as_date(end)))
+    if start is not None or tickers is not None:
+        downloads = pages_of(downloads, pairs)
+    return pairs, extract_pages(downloads)
 
 
 def summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment_rows(spark, data_dir).select("ticker", "link", "date", "n_sentences", "summary")
+    return summaries_of(*wanted(spark, data_dir), lexicon(spark, data_dir))
+
 
+def classified(spark: SparkSession, data_dir: str, start=None, end=None, tickers: DataFrame | None = None) -> DataFrame:
+    """Polarity class per article, of those that ``wanted`` selects."""
+    return article_classes(*wanted(spark, data_dir, start, end, tickers), lexicon(spark, data_dir))
 
-def classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment_rows(spark, data_dir).select("ticker", "link", "date", "pos", "neg", "class")
+
+def classified_before(spark: SparkSession, data_dir: str, end, days: int, tickers: DataFrame) -> DataFrame:
+    """Polarity class per article about ``tickers`` from the ``days`` days before ``end``, and ``end`` itself."""
+    return classified(spark, data_dir, F.date_sub(as_date(end), days), end, tickers)
 
 
 # Ingest and search -------------------------------------------------------------------------------
@@ -108,12 +128,12 @@ def article_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 def article_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-sentence extractive summary of each article; unfetched articles get ''."""
-    return summaries(spark, data_dir).select("ticker", "link", "date", "n_sentences", "summary")
+    return summaries(spark, data_dir)
 
 
 def polarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """VADER-style neg, neu, pos and compound scores of each article summary."""
-    return score_polarity(summaries(spark, data_dir), lexicon(spark, data_dir))
+    return article_scores(*wanted(spark, data_dir), lexicon(spark, data_dir))
 
 
 def article_polarity_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,18 +154,19 @@ def daily_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_shares(spark: SparkSession, data_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
     """Per ticker with articles in [start, end]: each class's count, share and pie-chart label."""
-    dated = classified(spark, data_dir).where(F.col("date").between(as_date(start), as_date(end)))
-    return S.shares(S.class_counts(dated, ["ticker"]))
+    return S.shares(S.class_counts(classified(spark, data_dir, start, end), ["ticker"]))
 
 
 def ticker_sentiment_score(spark: SparkSession, data_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
     """Every listed ticker's weighted news score over [start, end] and its buy signal."""
-    counts = S.range_counts(classified(spark, data_dir), chosen_tickers(spark, data_dir), start, end)
+    tickers = chosen_tickers(spark, data_dir)
+    counts = S.range_counts(classified(spark, data_dir, start, end, tickers), tickers, start, end)
     return S.with_score(counts).select("ticker", "pos", "neu", "neg", "score", F.col("sentiment").alias("signal"))
 
 
 def computed_series(spark: SparkSession, data_dir: str, end=END_DATE, days: int = SERIES_DAYS) -> DataFrame:
-    return S.expanding_series(classified(spark, data_dir), chosen_tickers(spark, data_dir), end, days)
+    tickers = chosen_tickers(spark, data_dir)
+    return S.expanding_series(classified_before(spark, data_dir, end, days, tickers), tickers, end, days)
 
 
 def sentiment_series(spark: SparkSession, data_dir: str, end=END_DATE, days: int = SERIES_DAYS,
@@ -165,13 +186,19 @@ def sentiment_series(spark: SparkSession, data_dir: str, end=END_DATE, days: int
 
 def trailing_sentiment_series(spark: SparkSession, data_dir: str, end=END_DATE, days: int = SERIES_DAYS) -> DataFrame:
     """Each listed ticker's daily 0/1 series from the week of news up to each day only."""
-    return S.trailing_series(classified(spark, data_dir), chosen_tickers(spark, data_dir), end, days)
+    tickers = chosen_tickers(spark, data_dir)
+    return S.trailing_series(classified_before(spark, data_dir, end, days + S.WEEK, tickers), tickers, end, days)
 
 
 def weekly_news_gain(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
                      days: int = 31) -> DataFrame:
     """Per backtest weekday and chosen ticker: last week's news score and the move gain factors."""
-    return S.weekly_gains(classified(spark, data_dir), chosen_tickers(spark, data_dir, n=n), end, days)
+    return weekly_gains_of(spark, data_dir, chosen_tickers(spark, data_dir, n=n), end, days)
+
+
+def weekly_gains_of(spark: SparkSession, data_dir: str, tickers: DataFrame, end, days: int) -> DataFrame:
+    """``weekly_news_gain`` for the given tickers."""
+    return S.weekly_gains(classified_before(spark, data_dir, end, days + S.WEEK, tickers), tickers, end, days)
 
 
 def sentiment_marks_read(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

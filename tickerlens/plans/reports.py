@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from tickerlens.functions.sentiment import scaled_delta
 from tickerlens.operators.backtest import BACKTEST_DAYS, as_of_history
 from tickerlens.operators.picks import add_picks
-from tickerlens.operators.sentiment import weekly_gains
 from tickerlens.operators.splits import train_holdout_split as split_series
 from tickerlens.plans.common import BACKTEST_TICKERS, END_DATE, chosen_tickers, clean
 from tickerlens.plans.features import backtest_features
 from tickerlens.plans.models import RECENT_DAYS, walk_forward_scores
-from tickerlens.plans.news import classified
+from tickerlens.plans.news import weekly_gains_of
 from tickerlens.plans.sql import BACKTEST_CTE
 from tickerlens.session import work_dir
 from tickerlens.sources.report import read_report, report_columns, write_report
@@ -82,7 +81,7 @@ def daily_pick_report(spark: SparkSession, data_dir: str, end=END_DATE, n: int =
 def daily_pick_report_with_news(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
                                 store: str | None = None, tickers=None) -> DataFrame:
     """The backtest report with the predicted move scaled by the past week's news gain."""
-    gains = weekly_gains(classified(spark, data_dir), chosen_tickers(spark, data_dir, tickers, n), end, BACKTEST_DAYS)
+    gains = weekly_gains_of(spark, data_dir, chosen_tickers(spark, data_dir, tickers, n), end, BACKTEST_DAYS)
     results = model_results(spark, data_dir, end, n, tickers=tickers).join(
         gains.select("as_of", "ticker", "up_gain", "down_gain"), ["as_of", "ticker"], "left"
     )

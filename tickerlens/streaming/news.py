@@ -92,7 +92,7 @@ def sentiment_signal_stream(spark: SparkSession, hit_landing: str, page_landing:
     tickers and the tickers of its pages' links) are then rescored from the
     stored rows and their signal partitions replaced.
     """
-    from tickerlens.operators.articles import article_sentiment, extract_pages
+    from tickerlens.operators.articles import article_classes, article_pairs, extract_pages
     from tickerlens.operators.sentiment import trailing_series
     from tickerlens.sources.news import ingest_hits
     from tickerlens.sources.universe import listed_tickers
@@ -131,7 +131,7 @@ def sentiment_signal_stream(spark: SparkSession, hit_landing: str, page_landing:
         touched = touched.unionByName(unseen).distinct()
         hits_t = all_hits.join(touched, "ticker", "left_semi")
         pages_t = all_pages.join(hits_t.select(F.col("link").alias("url")).distinct(), "url", "left_semi")
-        classified = article_sentiment(hits_t, extract_pages(pages_t), lexicon)
+        classified = article_classes(article_pairs(hits_t), extract_pages(pages_t), lexicon)
         series = trailing_series(classified, touched, end, days)
         (
             series.repartition("ticker").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
