@@ -1,7 +1,6 @@
 """Ship this package's code inside the Python functions Spark sends to executors.
 
-Grouped model training and the word sketches run library functions inside
-Python tasks. Registering the package with Spark's cloudpickle makes those
+Grouped model training runs library functions inside Python tasks. Registering the package with Spark's cloudpickle makes those
 functions travel by value, so executors need no installed copy of the package.
 """
 
