@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.functions.dates import as_date, weekday_dates
@@ -21,11 +21,6 @@ def backtest_start(end, days: int = BACKTEST_DAYS):
     return F.date_sub(as_date(end), days - 1)
 
 
-def backtest_dates(spark: SparkSession, end, days: int = BACKTEST_DAYS) -> DataFrame:
-    """The Monday-to-Friday dates among the ``days`` dates ending at ``end``; holidays stay."""
-    return spark.range(1).select(F.explode(weekday_dates(backtest_start(end, days), as_date(end))).alias("as_of"))
-
-
 def as_of_history(rows: DataFrame, end, days: int = BACKTEST_DAYS) -> DataFrame:
     """Copy each row onto every backtest as-of date on or after its own date."""
     start, stop = backtest_start(end, days), as_date(end)
@@ -43,3 +38,16 @@ def latest_by_as_of(rows: DataFrame, end, days: int = BACKTEST_DAYS,
     with_next = rows.withColumn("_next", F.lead("date").over(Window.partitionBy(*keys).orderBy("date")))
     last_day = F.least(F.coalesce(F.date_sub(F.col("_next"), 1), stop), stop)
     return with_next.withColumn("as_of", F.explode(weekday_dates(F.greatest(F.col("date"), start), last_day))).drop("_next")
+
+
+def first_after(rows: DataFrame, end, ahead: int, days: int = BACKTEST_DAYS, keys: Sequence[str] = ("ticker",)) -> DataFrame:
+    """For every backtest date, each key's first row dated ``as_of + ahead`` or later.
+
+    Like ``latest_by_as_of``, a row is copied onto exactly the dates it serves: those
+    whose date ahead lies after the key's row before it.
+    """
+    start, stop = backtest_start(end, days), as_date(end)
+    before = F.lag("date").over(Window.partitionBy(*keys).orderBy("date"))
+    first = F.greatest(start, F.date_sub(F.col("_before"), ahead - 1))
+    last = F.least(stop, F.date_sub(F.col("date"), ahead))
+    return rows.withColumn("_before", before).withColumn("as_of", F.explode(weekday_dates(first, last))).drop("_before")

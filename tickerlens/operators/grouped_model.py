@@ -21,8 +21,7 @@ from typing import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tickerlens.operators.boosting import BoostedTrees
@@ -47,6 +46,15 @@ BACKTEST_PARAMS = BoostParams(10, 5, 64, 0.25)
 PRICE_PARAMS = BoostParams(20, 5, 32, 0.10)
 
 
+def training_tasks(spark: SparkSession) -> int:
+    """How many tasks share the groups to train: the session's shuffle partitions, and one per core at least.
+
+    Groups are small and training is CPU-bound. A stated number keeps adaptive
+    execution from joining the groups into a few tasks.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def fit_predict_by_group(rows: DataFrame, group_cols: Sequence[str], feature_cols: Sequence[str],
                          label_col: str, params: BoostParams, *, split_fraction: float | None = None,
                          passthrough: Sequence[str] = (), emit: str = "scored",
@@ -113,16 +121,6 @@ def fit_predict_by_group(rows: DataFrame, group_cols: Sequence[str], feature_col
         out["prediction"] = pred[mask]
         return out[out_cols]
 
-    # Groups are small and training is CPU-bound, so spread them over every core: an explicit
-    # partition count keeps adaptive execution from coalescing the groups into a few tasks.
-    parts = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    parts = partitions or training_tasks(rows.sparkSession)
     spread = rows.select(*needed).repartition(parts, *group_cols)
     return spread.groupBy(*group_cols).applyInPandas(fit_group, out_schema)
-
-
-def history_rows(df: DataFrame) -> DataFrame:
-    return df.withColumn("kind", F.lit("history"))
-
-
-def forecast_rows(df: DataFrame) -> DataFrame:
-    return df.withColumn("kind", F.lit("forecast"))

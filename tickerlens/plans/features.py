@@ -74,16 +74,19 @@ def feature_preview(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame
     return feature_row(preview(features(spark, data_dir), n))
 
 
-def backtest_features(spark: SparkSession, data_dir: str, n: int = BACKTEST_TICKERS, tickers=None) -> DataFrame:
+def backtest_features(spark: SparkSession, data_dir: str, n: int = BACKTEST_TICKERS, tickers=None,
+                      sentiment: bool = False) -> DataFrame:
     """Feature rows of the tickers a backtest covers, with their position.
 
     These are the given ``tickers``, or the first ``n`` listed, or with ``n=0``
-    all listed. Other tickers' bars are dropped before they are cleaned.
+    all listed. Other tickers' bars are dropped before they are cleaned. With
+    ``sentiment`` the rows are those of the twelve-feature model.
     """
     chosen = chosen_tickers(spark, data_dir, tickers, n, numbered=True)
     bounded = tickers is not None or n > 0
-    bars = keep_tickers(raw(spark, data_dir, "price_bars"), chosen, bounded)
-    return price_features(clean_bars(bars)).join(F.broadcast(chosen) if bounded else chosen, "ticker")
+    bars = clean_bars(keep_tickers(raw(spark, data_dir, "price_bars"), chosen, bounded))
+    feats = sentiment_features(spark, data_dir, bars) if sentiment else price_features(bars)
+    return feats.join(F.broadcast(chosen) if bounded else chosen, "ticker")
 
 
 def as_of_feature_history(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
@@ -101,13 +104,13 @@ def moving_average_baseline_metrics(spark: SparkSession, data_dir: str) -> DataF
     return m.select("ticker", F.col("n").cast("bigint").alias("n_holdout"), "rmse", "mae", "r2")
 
 
-def sentiment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean bars inner-joined with the stored daily sentiment, then the feature table over the joined rows.
+def sentiment_features(spark: SparkSession, data_dir: str, bars: DataFrame | None = None) -> DataFrame:
+    """Clean bars (all, unless given) inner-joined with the stored daily sentiment, then the feature table over the joined rows.
 
     The join comes first, so lags and averages skip days without a mark.
     """
     marks = read_marks(raw(spark, data_dir, "sentiment_marks")).select("ticker", "date", "sentiment")
-    joined = clean(spark, data_dir).join(marks, ["ticker", "date"], "inner")
+    joined = (clean(spark, data_dir) if bars is None else bars).join(marks, ["ticker", "date"], "inner")
     return price_features(joined, extra=["sentiment"])
 
 

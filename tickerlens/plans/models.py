@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.functions.dates import as_date
-from tickerlens.operators.backtest import BACKTEST_DAYS, as_of_history, latest_by_as_of
+from tickerlens.operators.as_of_model import fit_predict_as_of
+from tickerlens.operators.backtest import BACKTEST_DAYS, latest_by_as_of
 from tickerlens.operators.features import FEATURE_COLUMNS, forecast_frame, latest_rows, with_next_close
 from tickerlens.operators.grouped_model import BACKTEST_PARAMS, PRICE_PARAMS, BoostParams, fit_predict_by_group
+from tickerlens.operators.settings import compare_settings
 from tickerlens.operators.splits import TRAIN_FRACTION, train_holdout_split as split_series
 from tickerlens.plans.common import BACKTEST_TICKERS, END_DATE, features
 from tickerlens.plans.features import backtest_features, sentiment_features
@@ -134,26 +136,28 @@ def next_close_model(spark: SparkSession, data_dir: str, params: BoostParams = P
     return _metrics(scored, ["ticker"], label="next_close")
 
 
+def model_settings_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare eight tree settings per ticker on its later training rows; holdout error of the one chosen."""
+    settings = [BoostParams(trees, 5, bins, step) for trees in (10, 20) for bins in (32, 64) for step in (0.10, 0.25)]
+    return compare_settings(split_series(features(spark, data_dir)), FEATURE_COLUMNS, "close", settings, TRAIN_FRACTION)
+
+
 # Walk-forward backtest ---------------------------------------------------------------------------
 
 def walk_forward_scores(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
                         days: int = BACKTEST_DAYS, params: BoostParams = BACKTEST_PARAMS,
-                        fraction: float = TRAIN_FRACTION, tickers=None) -> DataFrame:
+                        fraction: float = TRAIN_FRACTION, tickers=None, sentiment: bool = False) -> DataFrame:
     """One model per (as_of, ticker) on the history known at as_of, all in one job.
 
-    History rows are fanned out to every later as-of date and split inside
-    each group (first 80% by date train); each group's forecast frame is
-    built in Spark from its latest row and scored by the same model.
+    The first 80% of the rows known at as_of train. Each date's forecast frame is
+    built in Spark from the ticker's latest row and scored by the same model.
+    ``sentiment`` asks for the twelve-feature model.
     """
-    feats = backtest_features(spark, data_dir, n, tickers)
-    history = as_of_history(feats, end, days).withColumn("kind", F.lit("history")).withColumn(
-        "keep", F.col("date") >= F.date_sub(F.col("as_of"), TRAILING_DAYS)
-    )
-    latest = latest_by_as_of(feats, end, days)
-    future = forecast_frame(latest, F.col("as_of"), FORECAST_DAYS, keys=("as_of", "ticker"), carried=["position"])
-    rows = history.unionByName(future.withColumn("kind", F.lit("forecast")), allowMissingColumns=True)
-    return fit_predict_by_group(rows, ["as_of", "ticker"], FEATURE_COLUMNS, "close", params,
-                                split_fraction=fraction, passthrough=["open", "close", "position"])
+    feats = backtest_features(spark, data_dir, n, tickers, sentiment).where(F.col("date") <= as_date(end))
+    carried = ["position", "sentiment"] if sentiment else ["position"]
+    future = forecast_frame(latest_by_as_of(feats, end, days), F.col("as_of"), FORECAST_DAYS, keys=("as_of", "ticker"), carried=carried)
+    return fit_predict_as_of(feats, future, SENTIMENT_FEATURES if sentiment else FEATURE_COLUMNS, "close", params,
+                             fraction=fraction, trailing_days=TRAILING_DAYS, passthrough=["open", "close", "position"])
 
 
 def model_summary(scored: DataFrame) -> DataFrame:

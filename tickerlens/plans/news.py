@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tickerlens.functions.dates import as_date
 from tickerlens.operators import sentiment as S
-from tickerlens.operators.articles import ARTICLE_COLUMNS, article_classes, article_scores, assemble_articles, extract_pages, pages_of
+from tickerlens.operators.articles import (
+    ARTICLE_COLUMNS, article_classes, article_scores, assemble_articles, extract_pages, latest_good_pages, pages_of,
+)
 from tickerlens.operators.articles import article_summaries as summaries_of
+from tickerlens.operators.mentions import ticker_mentions
 from tickerlens.operators.summaries import article_keywords as keywords_of
 from tickerlens.operators.wordfreq import approx_top_words, top_words
 from tickerlens.plans.common import BACKTEST_TICKERS, END_DATE, chosen_tickers, keep_tickers, raw
@@ -110,6 +113,33 @@ def news_search_range(spark: SparkSession, data_dir: str, tickers=None, start=RA
 
 # Article text ------------------------------------------------------------------------------------
 
+def news_text_search(spark: SparkSession, data_dir: str, tickers=None, start=None, end=None) -> DataFrame:
+    """Articles whose headline or story mentions a ticker, under whatever ticker they were filed.
+
+    Covers every listed ticker, or those given. With ``start`` or ``end``, only articles
+    first published in that range are searched. ``tagged`` tells whether a hit
+    of the article carries the ticker.
+    """
+    chosen = chosen_tickers(spark, data_dir, tickers)
+    found = hits(spark, data_dir)
+    links = found.groupBy("link").agg(F.min("published_date").alias("published_date"))
+    if start is not None:
+        links = links.where(F.col("published_date") >= as_date(start))
+    if end is not None:
+        links = links.where(F.col("published_date") <= as_date(end))
+    headlines = found.select("link", F.col("title").alias("text")).distinct().join(links.select("link"), "link", "left_semi")
+    stories = latest_good_pages(extract_pages(pages_of(raw(spark, data_dir, "article_pages"), links)))
+    mentions = ticker_mentions(headlines, chosen).withColumn("part", F.lit("headline")).unionByName(
+        ticker_mentions(stories.select(F.col("url").alias("link"), F.col("body").alias("text")), chosen).withColumn("part", F.lit("story")))
+    tags = found.select("ticker", "link").distinct().withColumn("tag", F.lit(True))
+    return (
+        mentions.groupBy("ticker", "link")
+        .agg(F.bool_or(F.col("part") == "headline").alias("in_headline"), F.bool_or(F.col("part") == "story").alias("in_story"))
+        .join(links, "link").join(tags, ["ticker", "link"], "left")
+        .select("ticker", "link", "published_date", "in_headline", "in_story", F.col("tag").isNotNull().alias("tagged"))
+    )
+
+
 def article_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline and story text of every fetch attempt, failed ones as empty rows."""
     return pages(spark, data_dir)

@@ -13,26 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.functions.sentiment import scaled_delta
-from tickerlens.operators.backtest import BACKTEST_DAYS, as_of_history
+from tickerlens.operators.adjustment import adjusted_prices
+from tickerlens.operators.backtest import BACKTEST_DAYS, as_of_history, first_after
 from tickerlens.operators.picks import add_picks
 from tickerlens.operators.splits import train_holdout_split as split_series
 from tickerlens.plans.common import BACKTEST_TICKERS, END_DATE, chosen_tickers, clean
 from tickerlens.plans.features import backtest_features
-from tickerlens.plans.models import RECENT_DAYS, walk_forward_scores
+from tickerlens.plans.models import FORECAST_DAYS, RECENT_DAYS, walk_forward_scores
 from tickerlens.plans.news import weekly_gains_of
 from tickerlens.plans.sql import BACKTEST_CTE
 from tickerlens.session import work_dir
 from tickerlens.sources.report import read_report, report_columns, write_report
 
 
-def latest_recent_actual(holdout: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """Per (as_of, ticker): open and close of the latest holdout row dated ``as_of - days .. as_of``."""
-    recent = holdout.where(F.col("date") >= F.date_sub(F.col("as_of"), days))
-    return recent.groupBy("as_of", "ticker").agg(
-        F.max_by(F.struct("open", "close"), F.col("date")).alias("a")
-    ).select("as_of", "ticker", F.col("a.open").alias("actual_open"), F.col("a.close").alias("actual_close"))
-
-
 def finish_report(results: DataFrame, store: str | None, spark: SparkSession, name: str) -> DataFrame:
     """Pick per day, write one CSV per as_of, and return the report as written."""
     picked = add_picks(results.withColumn("actual_change", F.col("actual_close") - F.col("actual_open")))
@@ -43,13 +36,13 @@ def finish_report(results: DataFrame, store: str | None, spark: SparkSession, na
 
 
 def model_results(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
-                  recent_days: int = RECENT_DAYS, tickers=None) -> DataFrame:
+                  recent_days: int = RECENT_DAYS, tickers=None, sentiment: bool = False) -> DataFrame:
     """Per (as_of, ticker): forecast, holdout RMSE, latest recent actual bar and listing position.
 
     One aggregate over the scored rows, so the models are trained once. Groups
     without a holdout row dated ``as_of - recent_days .. as_of`` are left out.
     """
-    scored = walk_forward_scores(spark, data_dir, end, n, tickers=tickers)
+    scored = walk_forward_scores(spark, data_dir, end, n, tickers=tickers, sentiment=sentiment)
     holdout = F.col("split") == "holdout"
     recent = holdout & (F.col("date") >= F.date_sub(F.col("as_of"), recent_days))
     is_fc = F.col("kind") == "forecast"
@@ -57,13 +50,13 @@ def model_results(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BAC
     results = scored.groupBy("as_of", "ticker").agg(
         F.sqrt(F.avg(F.when(holdout, err2))).alias("rmse"),
         F.max_by("prediction", F.when(is_fc, F.col("date"))).alias("forecast"),
-        F.max_by(F.struct("open", "close"), F.when(recent, F.col("date"))).alias("actual"),
+        F.max_by(F.struct("date", "open", "close"), F.when(recent, F.col("date"))).alias("actual"),
         F.max("position").alias("position"),
     )
     return (
         results.where(F.col("actual").isNotNull())
         .select(
-            "as_of", "ticker", "position", "rmse",
+            "as_of", "ticker", "position", "rmse", F.col("actual.date").alias("actual_date"),
             F.col("actual.open").alias("actual_open"), F.col("actual.close").alias("actual_close"),
             F.col("forecast").alias("predicted_close"),
         )
@@ -90,6 +83,48 @@ def daily_pick_report_with_news(spark: SparkSession, data_dir: str, end=END_DATE
     return finish_report(results, store, spark, "daily_pick_report_with_news")
 
 
+def sentiment_walk_forward_report(spark: SparkSession, data_dir: str, end=END_DATE, n: int = 0,
+                                  store: str | None = None, tickers=None) -> DataFrame:
+    """The backtest report with the twelve-feature model, beside the picks of the price-only model.
+
+    Covers every listed ticker unless told otherwise. The price-only model
+    picks among the same tickers of a day. The CSV files hold the report's own columns.
+    """
+    price = model_results(spark, data_dir, end, n, tickers=tickers).select("as_of", "ticker", F.col("delta").alias("price_score"))
+    both = model_results(spark, data_dir, end, n, tickers=tickers, sentiment=True).join(price, ["as_of", "ticker"])
+    # Stored, so that the models are trained once for the report and the picks beside it.
+    path = work_dir(spark, "sentiment_results")
+    both.withColumn("score", F.col("delta")).write.parquet(path)
+    results = spark.read.parquet(path)
+    report = finish_report(results, store, spark, "sentiment_walk_forward_report")
+    picks = add_picks(results, score="price_score", move="price_score").select(
+        "as_of", F.col("ticker").alias("Stock"), F.col("predicted_buy").alias("PriceOnlyStockToBuy"),
+        F.col("predicted_sell").alias("PriceOnlyStockToSell"))
+    return report.join(picks, ["as_of", "Stock"])
+
+
+def pick_strategy_returns(spark: SparkSession, data_dir: str, end=END_DATE, n: int = 0, tickers=None) -> DataFrame:
+    """What following each day's picks would have returned, against holding every candidate.
+
+    A return runs from the close that the day's report shows to the first close on or
+    after the forecast's date, both adjusted for splits and dividends. It is null
+    while that bar is missing. Covers every listed ticker unless told otherwise.
+    """
+    results = model_results(spark, data_dir, end, n, tickers=tickers)
+    picked = add_picks(results, score="delta", move="delta")
+    prices = adjusted_prices(clean(spark, data_dir)).select("ticker", "date", "adj_close")
+    bought = prices.select("ticker", F.col("date").alias("actual_date"), F.col("adj_close").alias("entry"))
+    sold = first_after(prices, end, FORECAST_DAYS).select("as_of", "ticker", F.col("adj_close").alias("exit"))
+    held = picked.join(bought, ["ticker", "actual_date"], "left").join(sold, ["as_of", "ticker"], "left").withColumn(
+        "return", F.when(F.col("entry") > 0, F.col("exit") / F.col("entry") - 1))
+    of = lambda pick, column: F.max(F.when(F.col(pick) == 1, F.col(column)))
+    return held.groupBy("as_of").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        of("predicted_buy", "ticker").alias("buy_stock"), of("predicted_buy", "return").alias("buy_return"),
+        of("predicted_sell", "ticker").alias("sell_stock"), of("predicted_sell", "return").alias("sell_return"),
+        F.avg("return").alias("mean_return"), F.max("return").alias("best_return"), F.min("return").alias("worst_return"))
+
+
 def baseline_daily_report(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BACKTEST_TICKERS,
                           store: str | None = None, tickers=None) -> DataFrame:
     """The report with the seven-bar average standing in for the model, so every value is checkable."""
