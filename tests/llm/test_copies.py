@@ -126,6 +126,22 @@ def test_lines_that_differ_in_digits_and_marks_are_copies(spark):
     assert found == {(1, 0, 0, 1), (2, 0, 0, 1)}
 
 
+def test_lines_with_changed_words_are_copies(spark):
+    # Made up: lines of random words, each with a copy in which one to three words are others.
+    rng, texts = random.Random(6), []
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randrange(2, 10)))
+    while len(texts) < 1200:
+        line = [word() for _ in range(rng.randrange(6, 50))]
+        changed = list(line)
+        for i in rng.sample(range(len(line)), rng.randint(1, 3)):
+            changed[i] = word()
+        if similarity(" ".join(line), " ".join(changed)) >= 0.8:
+            texts += [" ".join(line), " ".join(changed)]
+    found = {(r.doc_id, r.keep_id) for r in line_copies(documents(spark, texts)).collect()}
+    assert found <= {(i + 1, i) for i in range(0, len(texts), 2)}
+    assert len(found) >= 0.98 * len(texts) / 2
+
+
 def test_odd_rows(spark, odd_docs):
     exact = exact_copies(odd_docs).collect()
     assert len(exact) == odd_docs.count()
