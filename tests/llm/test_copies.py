@@ -123,7 +123,12 @@ def test_lines_that_differ_in_digits_and_marks_are_copies(spark):
     line = "Posted on 12 May by the editors of this fine page"
     texts = [f"Intro\n{line}", f"{line.upper()}!\nAnother line that no other text has got", line.replace("12", "7"), "Intro"]
     found = {(r.doc_id, r.number, r.keep_id, r.keep_number) for r in line_copies(documents(spark, texts)).collect()}
-    assert found == {(1, 0, 0, 1), (2, 0, 0, 1)}
+    assert found == {(1, 0, 0, 1), (2, 0, 0, 1), (3, 0, 0, 0)}
+
+
+def test_short_lines_are_copies_if_all_words_are_the_same(spark):
+    texts = ["All rights reserved\nfirst", "second\nall rights reserved.", "All rights deserved"]
+    assert [(r.doc_id, r.number, r.keep_id, r.keep_number) for r in line_copies(documents(spark, texts)).collect()] == [(1, 1, 0, 0)]
 
 
 def test_lines_with_changed_words_are_copies(spark):
