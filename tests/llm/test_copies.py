@@ -103,6 +103,28 @@ def test_repeated_passage_is_removed_from_the_later_text_only(spark):
     assert found[1].text == texts[1][:span.start] + texts[1][span.end:]
 
 
+def test_passages_pasted_into_sentences_are_removed(spark):
+    # Made up: passages of 50 to 80 random words without marks, each pasted into the middle of a sentence of two texts.
+    rng, texts, passages = random.Random(8), [], []
+    some = lambda n: " ".join(f"{rng.choice(WORDS)}{rng.choice('abcdefgh')}" for _ in range(n))
+    for _ in range(200):
+        passages.append(some(rng.randint(50, 80)))
+        texts += [f"{some(30)} {passages[-1]} {some(30)}." for _ in range(2)]
+    found = {r.doc_id: r for r in without_repeated_passages(documents(spark, texts)).collect()}
+    assert all(found[i].text == texts[i] for i in range(0, len(texts), 2))
+    removed = [(p, texts[i][s.start:s.end].strip()) for i, p in zip(range(1, len(texts), 2), passages) for s in found[i].removed]
+    assert all(part in p for p, part in removed)
+    assert len(removed) >= 0.97 * len(passages)
+    assert sum(len(part) for _, part in removed) > 0.75 * sum(map(len, passages))
+
+
+def test_a_text_that_repeats_itself_keeps_its_first_passage(spark):
+    line = " ".join(WORDS[:40]) + ".\n"
+    (row,) = without_repeated_passages(documents(spark, [line * 5])).collect()
+    # A few words at the end of the last line may stay, as passages end with a unit.
+    assert row.text.startswith(line) and len(row.text) < 1.2 * len(line)
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

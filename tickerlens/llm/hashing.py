@@ -106,12 +106,13 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
     return mixed(out[keep]), np.concatenate([[0], np.cumsum(per_text)])
 
 
-def run_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A hash for each run of words, from one start to the next; the order of the words counts."""
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray | None = None) -> np.ndarray:
+    """A hash for each run of words, from its start to its end or else to the next start; the order of the words counts."""
     power, inverse = _powers_up_to(len(words) + 1)
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * power[:len(words)], out=sums[1:])
-    return mixed((sums[np.append(starts[1:], len(words))] - sums[starts]) * inverse[starts])
+    ends = np.append(starts[1:], len(words)) if ends is None else ends
+    return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def characters(data: np.ndarray) -> np.ndarray:

@@ -1,9 +1,11 @@
 """Remove passages that repeat across documents, keeping the first.
 
-Texts are cut into units, the sentences of each line. Units are compared by
-digests of their lower-cased words; of equal ones the first by doc_id and place
-stays. Stretches of repeated units that are long enough to be a passage are
-removed, so a short sentence that many texts happen to share does no harm.
+Texts are cut at places that the words themselves decide: ends of lines and
+sentences, and words whose hash meets a condition. A passage is thus cut alike
+wherever it stands, also in the middle of a sentence. From each cut, the words
+up to the first cut that leaves enough of them are compared by digests; of equal
+runs the first by doc_id and place stays. What is removed has stood in one piece
+before, so a short phrase that many texts happen to share does no harm.
 """
 
 from __future__ import annotations
@@ -16,37 +18,42 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlens.llm.hashing import characters, mixed, run_hashes, slices, word_hashes
-from tickerlens.llm.tables import read, stored
+from tickerlens.llm.tables import among, read, stored
 from tickerlens.operators.shipping import ship_package
 
-PASSAGE_WORDS = 25
+PASSAGE_WORDS = 20
+#: One word in so many ends a unit by its hash.
+UNIT_WORDS = 6
 _SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
 
-def units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, number in the text, start and end character, words and two digests of every unit of some texts.
+def runs(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """Row, start and end character and two digests of every run of whole units with ``least`` words or just above.
 
-    A unit ends with its line, or with a word that ends in a full stop,
-    exclamation or question mark. It reaches up to the next unit's first word.
+    A unit ends with its line, with a word that ends in a full stop, exclamation
+    or question mark, or with a word whose hash says so. It reaches up to the
+    next unit's first word.
     """
     words, first, starts, ends = word_hashes(data, offsets)
     if not len(words):
-        return tuple(np.zeros(0, np.int64) for _ in range(5)) + (words, words)
+        return tuple(np.zeros(0, np.int64) for _ in range(3)) + (words, words)
     lines = np.concatenate([[0], np.cumsum(data == 10)])
     opens = np.ones(len(words), bool)
-    opens[1:] = _SENTENCE_END[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]])
+    opens[1:] = (_SENTENCE_END[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]])
+                 | (words[:-1] % np.uint64(UNIT_WORDS) == 0))
     opens[first[:-1][np.diff(first) > 0]] = True
     begin = np.flatnonzero(opens)
     row = np.searchsorted(first, begin, "right") - 1
-    number = np.arange(len(begin)) - np.searchsorted(begin, first[row])
     place = characters(data)
     text_start, text_end = place[offsets[row]], place[offsets[row + 1]]
     start = place[starts[begin]] - text_start
-    following = np.append(start[1:], 0)
-    last = np.append(row[1:] != row[:-1], True)
-    end = np.where(last, text_end - text_start, following)
-    count = np.diff(np.append(begin, len(words)))
-    return row, number, start, end, count, run_hashes(words, begin), run_hashes(mixed(words + np.uint64(1)), begin)
+    end = np.where(np.append(row[1:] != row[:-1], True), text_end - text_start, np.append(start[1:], 0))
+    bounds = np.append(begin, len(words))
+    after = np.minimum(np.searchsorted(bounds, begin + least), len(begin))
+    whole = (bounds[after] >= begin + least) & (bounds[after] <= first[row + 1])
+    begin, after = begin[whole], after[whole]
+    return (row[whole], start[whole], end[after - 1], run_hashes(words, begin, bounds[after]),
+            run_hashes(mixed(words + np.uint64(1)), begin, bounds[after]))
 
 
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -60,28 +67,33 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in slices(batch.column(1)):
-                row, *numbers, first, second = units(data, offsets)
+                row, start, end, first, second = runs(data, offsets, passage_words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low, high - low).take(pa.array(row)), *map(pa.array, numbers),
+                    [batch.column(0).slice(low, high - low).take(pa.array(row)), pa.array(start), pa.array(end),
                      pa.array(first.view(np.int64)), pa.array(second.view(np.int64))],
-                    ["doc_id", "number", "start", "end", "words", "first", "second"])
+                    ["doc_id", "start", "end", "first", "second"])
 
     found = stored(
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .mapInArrow(cut, "doc_id long, number long, start long, end long, words long, first long, second long")
-        .where("doc_id is not null"), "units")
-    keeper = F.min(F.struct("doc_id", "number"))
-    origins = found.groupBy("first", "second").agg(keeper.alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    again = found.join(origins, ["first", "second"]).where("struct(doc_id, number) <> origin").select(
-        "doc_id", "number", "start", "end", "words").distinct()
-    # Units of one document that follow each other without a gap form a stretch.
-    in_text = Window.partitionBy("doc_id").orderBy("number")
-    stretches = (
-        again.withColumn("stretch", F.col("number") - F.row_number().over(in_text))
-        .groupBy("doc_id", "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-        .where(F.col("words") >= passage_words)
+        .mapInArrow(cut, "doc_id long, start long, end long, first long, second long")
+        .where("doc_id is not null"), "runs")
+    origins = stored(
+        found.groupBy("first", "second").agg(F.min(F.struct("doc_id", "start", "end")).alias("origin"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1").drop("n"), "origins")
+    # A run that overlaps its own first occurrence leaves that one whole.
+    again = among(found, origins.select("first").distinct(), "first").join(origins, ["first", "second"]).where(
+        "struct(doc_id, start, end) <> origin").select(
+        "doc_id", F.when(F.col("doc_id") == F.col("origin.doc_id"), F.greatest("start", "origin.end")).otherwise(F.col("start")).alias("start"),
+        "end").where("start < end").distinct()
+    # Runs of one document that overlap or touch form a passage.
+    in_text = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    passages = (
+        again.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+        .withColumn("passage", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
-    return stretches.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    return passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
 
 
 def without_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
