@@ -80,7 +80,17 @@ def test_common_counts_do_not_depend_on_the_column_width():
     assert common_counts(sets, columns=7).tolist() == common_counts(sets).tolist() == want
 
 
-def test_alike_documents_find_edited_copies(spark):
+def test_alike_documents_match_brute_force_on_edited_copies(spark):
+    texts = edited_texts(9, groups=10, copies=6)
+    sets = [shingles(t, 5) for t in texts]
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    low = smallest_reachable(len(texts), links)
+    assert len(set(texts)) > len(set(low))
+    found = {r.node: r.component for r in alike_documents(documents(spark, texts)).collect()}
+    assert found == {i: low[i] for i in {x for link in links for x in link}}
+
+
+def test_alike_documents_find_equal_texts(spark):
     texts = edited_texts(2, groups=5, copies=1) * 2 + ["", None]
     found = {r.node: r.component for r in alike_documents(documents(spark, texts)).collect()}
     assert found == {i: i % 5 for i in range(10)}
