@@ -29,7 +29,7 @@ from tickerlens.llm.tables import among, read, stored
 from tickerlens.operators.shipping import ship_package
 
 COORDINATES = 64
-#: A pair with a likeness of 0.8 has 51 equal coordinates on average and fewer than 38 once in about 30,000 cases.
+#: A pair with a likeness of 0.8 has 51 equal coordinates on average and fewer than 38 once in about 23,000 cases.
 MATCHES = 38
 BLOCK_DOCS = 200
 SEED = 41
