@@ -43,8 +43,8 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a text column into runs of rows of about SLICE_BYTES: first row, end row, bytes, byte offsets.
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a text column into runs of rows of about ``size`` bytes: first row, end row, bytes, byte offsets.
 
     A null text counts as empty. One text is never cut, however long it is.
     """
@@ -55,7 +55,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
     data = np.frombuffer(buffers[2], np.uint8) if buffers[2] is not None else np.zeros(0, np.uint8)
     start = 0
     while start < len(texts):
-        end = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1)
+        end = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
         offsets = ends[start:end + 1].astype(np.int64)
         yield start, end, data[offsets[0]:offsets[-1]], offsets - offsets[0]
         start = end
