@@ -51,15 +51,16 @@ def test_small_buckets_find_the_same(spark):
     assert covered(repeated_places(docs, bucket_bytes=500)) == covered(repeated_places(docs)) != set()
 
 
-def test_suffixes_are_sorted():
+def test_equal_suffixes_stand_together():
     rng = np.random.default_rng(7)
     for letters, n in ((2, 400), (3, 3000), (1, 300), (250, 2000)):
         text = np.concatenate([rng.integers(0, letters, n), np.tile(rng.integers(0, letters, 90), 4)]).astype(np.uint8)
         data, places = text.tobytes(), np.arange(len(text) - 50)
         found, fresh = sorted_suffixes(text, places, 50)
         strings = [data[i:i + 50] for i in found]
-        assert sorted(found.tolist()) == places.tolist() and strings == sorted(strings)
+        assert sorted(found.tolist()) == places.tolist()
         assert fresh.tolist() == [i == 0 or strings[i] != strings[i - 1] for i in range(len(strings))]
+        assert fresh.sum() == len(set(strings))
 
 
 def test_odd_and_empty_tables(spark, odd_docs):

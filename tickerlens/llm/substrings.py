@@ -7,7 +7,7 @@ bytes hold. Equal strings meet in one bucket, and neighbouring suffixes mostly
 share one, so their text travels once. Buckets are sorted one at a time.
 
 Copies make suffixes agree for long stretches. A bucket is sorted by the first
-``PERIOD`` bytes only. For longer ties the places that a difference cover picks
+``PERIOD`` bytes only, in the order of a hash, as only neighbours matter. For longer ties the places that a difference cover picks
 are ranked beforehand: for any two places there is a step below ``PERIOD`` that
 leads from both to ranked ones, and these ranks tell the order.
 """
@@ -36,22 +36,17 @@ PERIOD = 16
 COVER = np.array([0, 1, 2, 5, 8])
 
 
-def _steps() -> np.ndarray:
-    """For two remainders the least step that takes both into the cover."""
-    held = np.isin(np.arange(2 * PERIOD) % PERIOD, COVER)
-    return np.array([[next(s for s in range(PERIOD) if held[i + s] and held[j + s]) for j in range(PERIOD)] for i in range(PERIOD)])
-
-
-STEPS = _steps()
+HELD = np.isin(np.arange(PERIOD), COVER)
+#: For two remainders the least step that takes both into the cover.
+STEPS = np.array([[next(s for s in range(PERIOD) if HELD[(i + s) % PERIOD] and HELD[(j + s) % PERIOD]) for j in range(PERIOD)]
+                  for i in range(PERIOD)])
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_at(text: np.ndarray) -> np.ndarray:
     """The eight bytes from each place on, as a number that sorts like them; zeros follow the text."""
     padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    out = np.zeros(len(text), np.uint64)
-    for i in range(8):
-        out |= padded[i:i + len(text)].astype(np.uint64) << np.uint64(56 - 8 * i)
-    return out
+    return np.ndarray(len(text), ">u8", padded, strides=(1,)).astype(np.uint64)
 
 
 def ranked(words: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
@@ -75,28 +70,41 @@ def ranked(words: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
 
 
 def sorted_suffixes(text: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes of ``text`` that start at ``places`` by their first ``length`` bytes.
+    """Bring the suffixes of ``text`` that start at ``places`` into an order in which equal first ``length`` bytes stand together.
 
-    Returns the sorted places and whether each differs from the one before it in these bytes.
+    Returns the ordered places and whether each differs from the one before it in these bytes.
     """
     words, depth = words_at(text), -(-length // 8)
-    rank = ranked(words, places, PERIOD // 8)
-    order = np.argsort(rank, kind="stable")
-    places, rank = places[order], rank[order]
+    # A hash of the first bytes, with the place in its lower bits, sorts faster than the bytes and their places.
+    bits = np.uint64(int(len(text)).bit_length())
+    names = words[places] * _FACTOR
+    names ^= names >> np.uint64(32)
+    names += words[places + PERIOD - 8]
+    names *= _FACTOR
+    names = np.sort(names >> bits << bits | places.astype(np.uint64))
+    places = (names & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    names >>= bits
     tied = np.zeros(len(places), bool)
-    tied[1:] = rank[1:] == rank[:-1]
+    tied[1:] = names[1:] == names[:-1]
     fresh = ~tied
     tied[:-1] |= tied[1:]
     at = np.flatnonzero(tied)
     if len(at):
+        # Among equal hashes the bytes themselves decide.
+        members = places[at]
+        turn = np.lexsort((words[members + PERIOD - 8], words[members], names[at]))
+        members = members[turn]
+        parts = (names[at], words[members], words[members + PERIOD - 8])
+        opens = np.flatnonzero(np.append(True, np.any([x[1:] != x[:-1] for x in parts], 0)))
+        group = np.repeat(opens, np.diff(np.append(opens, len(at))))
         near = np.zeros(len(text) + PERIOD, bool)
         for step in range(PERIOD):
-            near[places[at] + step] = True
-        sample = np.flatnonzero(near[:len(text)] & np.isin(np.arange(len(text)) % PERIOD, COVER))
+            near[members + step] = True
+        sample = np.flatnonzero(near[:len(text)])
+        sample = sample[HELD[sample % PERIOD]]
         cover = np.zeros(len(text) + PERIOD, np.int64)
         cover[sample] = ranked(words, sample, depth)
-        group, left = rank[at], np.arange(len(at))
-        members = places[at]
+        left = np.arange(len(at))
         # Each group is split by its middle member into those before it, like it and after it.
         while len(left):
             groups = np.flatnonzero(np.append(True, group[left][1:] != group[left][:-1]))
@@ -131,7 +139,10 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
         none = np.zeros(0, np.int64)
         return none.astype(np.uint64), none, none, none.astype(np.uint64), none
     words = words_at(data)
-    groups = mixed(mixed(words[:len(data) - GROUP + 1]) + words[GROUP - 8:len(data) - GROUP + 1 + GROUP - 8])
+    groups = words[:len(data) - GROUP + 1] * _FACTOR
+    groups ^= groups >> np.uint64(32)
+    groups += words[GROUP - 8:len(data) - 7]
+    groups *= _FACTOR
     least, span, width = groups, 1, length - GROUP + 1
     while 2 * span <= width:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
@@ -177,18 +188,18 @@ def repeated_places(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = B
                 later = np.zeros(len(doc), bool)
                 later[order] = doc[order] > first
                 # Runs that an earlier document in this slice has are settled; a bucket below 0 only passes them on.
-                bucket = np.where(later, -1 - row % 64, (value % np.uint64(buckets)).astype(np.int64))
+                bucket = np.where(later, -1 - row % 64, (mixed(value) % np.uint64(buckets)).astype(np.int64))
                 order = np.lexsort((start, doc, bucket))
                 cuts = np.flatnonzero(np.append(True, bucket[order][1:] != bucket[order][:-1])).tolist() + [len(order)]
                 place = start - offsets[row]
-                rows = []
+                rows, whole = [], data.tobytes()
                 for i, j in zip(cuts, cuts[1:]):
                     part = order[i:j]
                     size = end[part] - start[part]
-                    ends = np.cumsum(size)
                     settled = bucket[part[0]] < 0
-                    text = b"" if settled else _pack(data[np.repeat(start[part] - ends + size, size) + np.arange(ends[-1])])
-                    rows.append((int(bucket[part[0]]), j - i, int(ends[-1]), _pack(np.diff(doc[part], prepend=0)), _pack(place[part]), _pack(size.astype(np.int32)), text))
+                    text = b"" if settled else pa.compress(
+                        b"".join([whole[a:b] for a, b in zip(start[part].tolist(), end[part].tolist())]), codec="zstd", asbytes=True)
+                    rows.append((int(bucket[part[0]]), j - i, int(size.sum()), _pack(np.diff(doc[part], prepend=0)), _pack(place[part]), _pack(size.astype(np.int32)), text))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()] * 4)],
                     ["bucket", "n", "n_bytes", "doc_id", "start", "size", "text"])
