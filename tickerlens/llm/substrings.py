@@ -30,7 +30,7 @@ LENGTH = 50
 GROUP = 16
 #: Each bucket gets the suffixes of about so many bytes of text.
 BUCKET_BYTES = 2 << 20
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 PERIOD = 16
 #: Every difference modulo 16 is that of two of these.
 COVER = np.array([0, 1, 2, 5, 8])
@@ -90,16 +90,20 @@ def sorted_suffixes(text: np.ndarray, places: np.ndarray, length: int) -> tuple[
     tied[:-1] |= tied[1:]
     at = np.flatnonzero(tied)
     if len(at):
-        # Among equal hashes the bytes themselves decide.
-        members = places[at]
-        turn = np.lexsort((words[members + PERIOD - 8], words[members], names[at]))
-        members = members[turn]
-        parts = (names[at], words[members], words[members + PERIOD - 8])
-        opens = np.flatnonzero(np.append(True, np.any([x[1:] != x[:-1] for x in parts], 0)))
+        # Where different bytes have the same hash, the bytes decide.
+        members, opens = places[at], fresh[at]
+        parts = words[members], words[members + PERIOD - 8]
+        differ = np.append(False, (parts[0][1:] != parts[0][:-1]) | (parts[1][1:] != parts[1][:-1]))
+        if (differ & ~opens).any():
+            members = members[np.lexsort((parts[1], parts[0], names[at]))]
+            parts = words[members], words[members + PERIOD - 8]
+            differ = np.append(False, (parts[0][1:] != parts[0][:-1]) | (parts[1][1:] != parts[1][:-1]))
+        opens = np.flatnonzero(opens | differ)
         group = np.repeat(opens, np.diff(np.append(opens, len(at))))
         near = np.zeros(len(text) + PERIOD, bool)
-        for step in range(PERIOD):
-            near[members + step] = True
+        near[members] = True
+        for step in (1, 2, 4, 8):
+            near[step:] |= near[:-step].copy()
         sample = np.flatnonzero(near[:len(text)])
         sample = sample[HELD[sample % PERIOD]]
         cover = np.zeros(len(text) + PERIOD, np.int64)
@@ -153,8 +157,8 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return least[start], start, last + length, run_hashes(groups, start, last + width), np.searchsorted(offsets, start, "right") - 1
 
 
-def _pack(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+def _pack(values: np.ndarray | bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=3).compress(np.ascontiguousarray(values) if isinstance(values, np.ndarray) else values, asbytes=True)
 
 
 def _unpack(value: bytes, kind: type, count: int) -> np.ndarray:
@@ -197,8 +201,8 @@ def repeated_places(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = B
                     part = order[i:j]
                     size = end[part] - start[part]
                     settled = bucket[part[0]] < 0
-                    text = b"" if settled else pa.compress(
-                        b"".join([whole[a:b] for a, b in zip(start[part].tolist(), end[part].tolist())]), codec="zstd", asbytes=True)
+                    text = b"" if settled else _pack(
+                        b"".join([whole[a:b] for a, b in zip(start[part].tolist(), end[part].tolist())]))
                     rows.append((int(bucket[part[0]]), j - i, int(size.sum()), _pack(np.diff(doc[part], prepend=0)), _pack(place[part]), _pack(size.astype(np.int32)), text))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()] * 4)],
