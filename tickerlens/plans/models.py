@@ -153,7 +153,13 @@ def walk_forward_scores(spark: SparkSession, data_dir: str, end=END_DATE, n: int
     built in Spark from the ticker's latest row and scored by the same model.
     ``sentiment`` asks for the twelve-feature model.
     """
-    feats = backtest_features(spark, data_dir, n, tickers, sentiment).where(F.col("date") <= as_date(end))
+    return scores_as_of(backtest_features(spark, data_dir, n, tickers, sentiment), end, days, params, fraction, sentiment)
+
+
+def scores_as_of(feats: DataFrame, end, days: int = BACKTEST_DAYS, params: BoostParams = BACKTEST_PARAMS,
+                 fraction: float = TRAIN_FRACTION, sentiment: bool = False) -> DataFrame:
+    """``walk_forward_scores`` over given feature rows with their ticker's ``position``."""
+    feats = feats.where(F.col("date") <= as_date(end))
     carried = ["position", "sentiment"] if sentiment else ["position"]
     future = forecast_frame(latest_by_as_of(feats, end, days), F.col("as_of"), FORECAST_DAYS, keys=("as_of", "ticker"), carried=carried)
     return fit_predict_as_of(feats, future, SENTIMENT_FEATURES if sentiment else FEATURE_COLUMNS, "close", params,

@@ -55,11 +55,14 @@ def wanted(spark: SparkSession, data_dir: str, start=None, end=None, tickers: Da
     count, with ``tickers`` only those about one of them; other pages are left out
     before their text is extracted.
     """
-    found = hits(spark, data_dir)
+    return wanted_of(hits(spark, data_dir), raw(spark, data_dir, "article_pages"), start, end, tickers)
+
+
+def wanted_of(found: DataFrame, downloads: DataFrame, start=None, end=None, tickers: DataFrame | None = None):
+    """``wanted`` for ingested hits and raw page downloads."""
     if tickers is not None:
         found = found.join(tickers.select("ticker"), "ticker", "left_semi")
     pairs = found.groupBy("ticker", "link").agg(F.min("published_date").alias("date"))
-    downloads = raw(spark, data_dir, "article_pages")
     if start is not None:
         pairs = pairs.where(F.col("date").between(as_date(start), as_date(end)))
     if start is not None or tickers is not None:

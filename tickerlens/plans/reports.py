@@ -42,7 +42,11 @@ def model_results(spark: SparkSession, data_dir: str, end=END_DATE, n: int = BAC
     One aggregate over the scored rows, so the models are trained once. Groups
     without a holdout row dated ``as_of - recent_days .. as_of`` are left out.
     """
-    scored = walk_forward_scores(spark, data_dir, end, n, tickers=tickers, sentiment=sentiment)
+    return results_of(walk_forward_scores(spark, data_dir, end, n, tickers=tickers, sentiment=sentiment), recent_days)
+
+
+def results_of(scored: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
+    """``model_results`` of rows that the models of a backtest have scored."""
     holdout = F.col("split") == "holdout"
     recent = holdout & (F.col("date") >= F.date_sub(F.col("as_of"), recent_days))
     is_fc = F.col("kind") == "forecast"
@@ -75,14 +79,17 @@ def daily_pick_report_with_news(spark: SparkSession, data_dir: str, end=END_DATE
                                 store: str | None = None, tickers=None) -> DataFrame:
     """The backtest report with the predicted move scaled by the past week's news gain."""
     gains = weekly_gains_of(spark, data_dir, chosen_tickers(spark, data_dir, tickers, n), end, BACKTEST_DAYS)
-    results = model_results(spark, data_dir, end, n, tickers=tickers).join(
-        gains.select("as_of", "ticker", "up_gain", "down_gain"), ["as_of", "ticker"], "left"
-    )
-    up, down = F.coalesce("up_gain", F.lit(1.0)), F.coalesce("down_gain", F.lit(1.0))
-    results = results.withColumn("score", scaled_delta(F.col("delta"), up, down))
+    results = scaled_by_news(model_results(spark, data_dir, end, n, tickers=tickers), gains)
     return finish_report(results, store, spark, "daily_pick_report_with_news")
 
 
+def scaled_by_news(results: DataFrame, gains: DataFrame) -> DataFrame:
+    """Results with the predicted move scaled by the ticker's news gain of the day as their score."""
+    joined = results.join(gains.select("as_of", "ticker", "up_gain", "down_gain"), ["as_of", "ticker"], "left")
+    up, down = F.coalesce("up_gain", F.lit(1.0)), F.coalesce("down_gain", F.lit(1.0))
+    return joined.withColumn("score", scaled_delta(F.col("delta"), up, down))
+
+
 def sentiment_walk_forward_report(spark: SparkSession, data_dir: str, end=END_DATE, n: int = 0,
                                   store: str | None = None, tickers=None) -> DataFrame:
     """The backtest report with the twelve-feature model, beside the picks of the price-only model.
