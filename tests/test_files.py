@@ -10,8 +10,8 @@ from tickerlens.operators.features import FEATURE_COLUMNS, price_features
 from tickerlens.operators.grouped_model import BoostParams
 from tickerlens.operators.mllib_model import assemble_features, fit_gbt, predict
 from tickerlens.sources.bars import clean_bars
-from tickerlens.sources.files import read_listing_json, read_price_csv, read_sentiment_csv
-from tickerlens.sources.marks import read_marks
+from tickerlens.sources.files import price_lines, read_listing_json, read_price_csv, read_sentiment_csv
+from tickerlens.sources.marks import read_marks, write_sentiment_file
 from tickerlens.sources.universe import universe_tickers
 
 
@@ -38,6 +38,28 @@ def test_sentiment_csv_both_formats(spark, scratch):
     assert marks == {dt.date(2024, 4, 15): (0, 2), dt.date(2024, 4, 14): (1, 1)}
 
 
+def test_columns_go_by_name_and_broken_lines_are_kept_apart(spark, scratch):
+    # Made up: columns in reverse order, a line that ends early and one with text in place of a price.
+    with open(os.path.join(scratch, "KVZ.csv"), "w") as f:
+        f.write("Fetched At,Stock Splits,Dividends,Volume,Close,Low,High,Open,Date\n"
+                "2024-03-09 01:02:03.000004+00:00,0,0.1,7,10.5,9,11,10,2024-03-08 00:00:00-05:00\n"
+                "2024-03-09 01:02:03+00:00,0,0.1,7\n2024-03-09 01:02:03+00:00,0,0,7,high,9,11,10,2024-03-08 00:00:00-05:00\n")
+    (row,) = read_price_csv(spark, scratch).collect()
+    assert tuple(row) == ("KVZ", "2024-03-08 00:00:00-05:00", 10.0, 11.0, 9.0, 10.5, 7, 0.1, 0.0, dt.datetime(2024, 3, 9, 1, 2, 3, 4))
+    assert [r.line[-3:] for r in price_lines(spark, scratch).where("broken").collect()] == ["1,7", ":00"]
+
+
+def test_sentiment_files_with_and_without_line_numbers(spark, scratch):
+    folder = os.path.join(scratch, "marks")
+    series = spark.createDataFrame([("0700", dt.date(2024, 3, d), d % 2) for d in (1, 2, 3)], "ticker string, date date, sentiment int")
+    write_sentiment_file(series, folder)
+    with open(os.path.join(scratch, "plain.csv"), "w") as f:
+        f.write("Date,Ticker,Sentiment\n4/15/2024,AMZN,1\n")
+    both = read_marks(read_sentiment_csv(spark, [folder, os.path.join(scratch, "plain.csv")]))
+    assert {(r.ticker, r.date, r.sentiment) for r in both.collect()} == {
+        *(tuple(r) for r in series.collect()), ("AMZN", dt.date(2024, 4, 15), 1)}
+
+
 def test_listing_keeps_document_order(spark, scratch):
     path = os.path.join(scratch, "tickers.json")
     doc = {"10": {"cik_str": 1, "ticker": "ZZZ", "title": "Z"}, "2": {"cik_str": 2, "ticker": "aaa ", "title": "A"},

@@ -30,9 +30,14 @@ _ARTICLE = r"(?is)<article(?:\s[^>]*)?>(.*?)</article\s*>"
 _STORY = r"(?is)<div\s(?:[^>]*\s)?class\s*=\s*\"story\"[^>]*>(.*?)</div\s*>"
 
 
+def words(text: Column) -> Column:
+    """Array of word tokens as written; empty for null text."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0)
+
+
 def tokens(text: Column) -> Column:
     """Array of lower-cased word tokens; empty for null text."""
-    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0), F.lower)
+    return F.transform(words(text), F.lower)
 
 
 def sentences(text: Column) -> Column:

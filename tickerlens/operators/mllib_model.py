@@ -1,15 +1,15 @@
-"""MLlib path for one series: assemble the feature vector, fit a GBT regressor, predict.
+"""Models fitted by MLlib: of a single series, or one of all tickers together.
 
-Use it to fit a single ticker's model with MLlib itself (for example to compare
-with the grouped booster); jobs over many tickers use ``grouped_model``,
-because MLlib fits one model per call.
+MLlib fits one model per call, on all executors. Jobs that need a model of each
+ticker use ``grouped_model``.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 
@@ -33,3 +33,16 @@ def fit_gbt(train: DataFrame, params: BoostParams, label: str = "close") -> GBTR
 def predict(model: GBTRegressionModel, df: DataFrame) -> DataFrame:
     """Add ``prediction`` to assembled rows."""
     return model.transform(df)
+
+
+def fit_pooled_gbt(train: DataFrame, params: BoostParams, label: str = "close") -> PipelineModel:
+    """One model of all tickers, with the ticker as a category, and the preparation of its features.
+
+    Trees need a bin for each ticker of the training rows and one for others.
+    """
+    tickers = StringIndexer(inputCol="ticker", outputCol="ticker_index", handleInvalid="keep").fit(train)
+    columns = VectorAssembler(inputCols=[*FEATURE_COLUMNS, "ticker_index"], outputCol="features")
+    trees = GBTRegressor(
+        featuresCol="features", labelCol=label, maxIter=params.n_trees, maxDepth=params.max_depth,
+        maxBins=max(params.max_bins, len(tickers.labels) + 1), stepSize=params.step_size, seed=params.seed)
+    return Pipeline(stages=[tickers, columns, trees]).fit(train)

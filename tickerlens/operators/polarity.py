@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.functions.sentiment import classify_polarity
-from tickerlens.functions.text import tokens
+from tickerlens.functions.text import sentences, words
 from tickerlens.operators.sizing import broadcast_if_small
 
 KEY = ["ticker", "link"]
@@ -25,12 +25,18 @@ NEGATION_SCALAR = -0.74
 # Normalisation constant of the compound score: s / sqrt(s^2 + alpha).
 COMPOUND_ALPHA = 15.0
 NEGATION_REACH = 3
+# Emphasis: what capitals and marks add to a valence, and how clauses around 'but' weigh.
+CAPITALS_GAIN = 0.733
+EXCLAMATION_GAIN = 0.292
+QUESTION_GAIN = 0.18
+MANY_QUESTIONS = 0.96
+BEFORE_BUT, AFTER_BUT = 0.5, 1.5
 
 
 def token_valences(texts: DataFrame, lexicon: DataFrame, text_col: str = "summary", key=KEY) -> DataFrame:
     """One row per token of each text with its rule-adjusted valence ``v`` (null if not a valence term)."""
     key = list(key)
-    toks = texts.select(*key, F.posexplode_outer(tokens(F.col(text_col))).alias("i", "token"))
+    toks = texts.select(*key, F.posexplode_outer(words(F.col(text_col))).alias("i", "word")).withColumn("token", F.lower("word"))
     lex = lexicon.select(F.col("term").alias("token"), "weight", "kind")
     toks = toks.join(broadcast_if_small(lex), "token", "left")
     w = Window.partitionBy(*key).orderBy("i")
@@ -69,14 +75,51 @@ def text_classes(texts: DataFrame, lexicon: DataFrame, key=KEY, text_col: str =
                     classify_polarity(F.col("pos_sum"), F.col("neg_sum")).alias("class"))
 
 
+def emphatic_sums(texts: DataFrame, lexicon: DataFrame, text_col: str = "summary", key=KEY) -> DataFrame:
+    """``polarity_sums`` sentence by sentence, with the writer's emphasis.
+
+    Within a sentence, a valence word in capitals among words that are not gains
+    CAPITALS_GAIN; what comes before 'but' counts half, what follows it one and
+    a half times. Exclamation and question marks strengthen the side that
+    prevails in their sentence.
+    """
+    key = list(key)
+    parts = texts.select(*key, F.posexplode_outer(sentences(F.col(text_col))).alias("s", "sentence"))
+    found = token_valences(parts, lexicon, "sentence", [*key, "s"])
+    whole = Window.partitionBy(*key, "s")
+    capitals = (F.length("word") > 1) & (F.col("word") == F.upper("word")) & (F.col("word") != F.lower("word"))
+    mixed = F.max(F.coalesce(~capitals, F.lit(False))).over(whole)
+    but = F.min(F.when(F.col("token") == "but", F.col("i"))).over(whole)
+    loud = F.when(capitals & mixed, F.col("v") + F.signum("v") * CAPITALS_GAIN).otherwise(F.col("v"))
+    weight = F.when(F.col("i") < but, BEFORE_BUT).when(F.col("i") > but, AFTER_BUT).otherwise(1.0)
+    v = F.col("v")
+    sums = found.withColumn("v", loud * weight).groupBy(*key, "s").agg(
+        F.coalesce(F.sum(F.when(v > 0, v + 1.0)), F.lit(0.0)).alias("pos"),
+        F.coalesce(F.sum(F.when(v < 0, F.lit(1.0) - v)), F.lit(0.0)).alias("neg"),
+        F.coalesce(F.sum(v), F.lit(0.0)).alias("valence"),
+        F.count_if(F.col("token").isNotNull() & (v.isNull() | (v == 0))).alias("neutral"),
+    )
+    count = lambda mark: F.length("sentence") - F.length(F.replace(F.col("sentence"), F.lit(mark), F.lit("")))
+    asked = F.when(count("?") > 3, MANY_QUESTIONS).when(count("?") > 1, count("?") * QUESTION_GAIN).otherwise(0.0)
+    marks = parts.select(*key, "s", F.coalesce(F.least(count("!"), F.lit(4)) * EXCLAMATION_GAIN + asked, F.lit(0.0)).alias("marks"))
+    same = [sums[c].eqNullSafe(marks[c]) for c in [*key, "s"]]
+    side = F.signum("valence")
+    return sums.join(marks, same).select(*[sums[c] for c in key], "pos", "neg", "valence", "neutral", "marks").groupBy(*key).agg(
+        F.sum(F.col("pos") + F.when(side > 0, F.col("marks")).otherwise(0.0)).alias("pos_sum"),
+        F.sum(F.col("neg") + F.when(side < 0, F.col("marks")).otherwise(0.0)).alias("neg_sum"),
+        F.sum(F.col("valence") + side * F.col("marks")).alias("valence_sum"),
+        F.sum("neutral").cast("bigint").alias("neutral_tokens"),
+    )
+
+
 def text_scores(texts: DataFrame, lexicon: DataFrame, key=KEY, text_col: str = "summary") -> DataFrame:
     """VADER-style ``neg, neu, pos`` shares and ``compound`` score of each text.
 
     Shares divide pos, neg and the neutral-token count by their total;
     ``compound`` is the valence sum normalised into [-1, 1]. An empty text
-    scores 0 everywhere.
+    scores 0 everywhere. Emphasis counts; see ``emphatic_sums``.
     """
-    s = polarity_sums(texts, lexicon, text_col, key)
+    s = emphatic_sums(texts, lexicon, text_col, key)
     total = F.col("pos_sum") + F.col("neg_sum") + F.col("neutral_tokens")
 
     def share(c):

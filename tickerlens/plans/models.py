@@ -7,6 +7,9 @@ aggregates over the scored rows.
 
 from __future__ import annotations
 
+import os
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,12 @@ from tickerlens.operators.as_of_model import fit_predict_as_of
 from tickerlens.operators.backtest import BACKTEST_DAYS, latest_by_as_of
 from tickerlens.operators.features import FEATURE_COLUMNS, forecast_frame, latest_rows, with_next_close
 from tickerlens.operators.grouped_model import BACKTEST_PARAMS, PRICE_PARAMS, BoostParams, fit_predict_by_group
+from tickerlens.operators.mllib_model import fit_pooled_gbt
 from tickerlens.operators.settings import compare_settings
 from tickerlens.operators.splits import TRAIN_FRACTION, train_holdout_split as split_series
 from tickerlens.plans.common import BACKTEST_TICKERS, END_DATE, features
 from tickerlens.plans.features import backtest_features, sentiment_features
+from tickerlens.session import work_dir
 
 TRAILING_DAYS = 30
 FORECAST_DAYS = 6
@@ -136,6 +141,26 @@ def next_close_model(spark: SparkSession, data_dir: str, params: BoostParams = P
     return _metrics(scored, ["ticker"], label="next_close")
 
 
+def pooled_price_model(spark: SparkSession, data_dir: str, params: BoostParams = PRICE_PARAMS, store: str | None = None) -> DataFrame:
+    """One price model of all tickers together, stored below ``store``; its holdout errors beside those of the tickers' own models.
+
+    The ticker is a category among the features, so training needs a bin for
+    each ticker. Tickers without training rows are scored too.
+    """
+    store = store or work_dir(spark, "pooled_price_model")
+    rows = os.path.join(store, "rows")
+    split_series(features(spark, data_dir)).write.mode("overwrite").parquet(rows)
+    split = spark.read.parquet(rows)
+    train = split.where(F.col("split") == "train")
+    own = price_model_holdout_metrics(spark, data_dir, params).select("ticker", F.col("rmse").alias("own_rmse"))
+    if train.isEmpty():
+        return _metrics(split.withColumn("prediction", F.lit(None).cast("double")).where("false"), ["ticker"]).join(own, "ticker", "left")
+    model = os.path.join(store, "model")
+    fit_pooled_gbt(train, params).write().overwrite().save(model)
+    scored = PipelineModel.load(model).transform(split)
+    return _metrics(scored, ["ticker"]).join(own, "ticker", "left")
+
+
 def model_settings_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare eight tree settings per ticker on its later training rows; holdout error of the one chosen."""
     settings = [BoostParams(trees, 5, bins, step) for trees in (10, 20) for bins in (32, 64) for step in (0.10, 0.25)]

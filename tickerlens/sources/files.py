@@ -4,28 +4,18 @@ the rest of the library consumes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Header of a downloaded per-ticker bar file.
-BAR_CSV = T.StructType([
-    T.StructField("Date", T.StringType()),
-    T.StructField("Open", T.DoubleType()),
-    T.StructField("High", T.DoubleType()),
-    T.StructField("Low", T.DoubleType()),
-    T.StructField("Close", T.DoubleType()),
-    T.StructField("Volume", T.LongType()),
-    T.StructField("Dividends", T.DoubleType()),
-    T.StructField("Stock Splits", T.DoubleType()),
-])
-
-# Header of the plain sentiment file: one line per day, newest first.
-SENTIMENT_CSV = T.StructType([
-    T.StructField("Date", T.StringType()),
-    T.StructField("Ticker", T.StringType()),
-    T.StructField("Sentiment", T.IntegerType()),
-])
+# Columns of a downloaded per-ticker bar file, in any order. The last may be missing.
+PRICE_FILE = ["Date", "Open", "High", "Low", "Close", "Volume", "Dividends", "Stock Splits", "Fetched At"]
+
+# Columns of a sentiment file. Files that this library writes number their lines, others don't.
+SENTIMENT_FILE = ["line_no", "Date", "Ticker", "Sentiment"]
 
 # One entry of the ticker listing document.
 LISTING_ENTRY = T.MapType(T.StringType(), T.StructType([
@@ -35,37 +25,64 @@ LISTING_ENTRY = T.MapType(T.StringType(), T.StructType([
 ]))
 
 
-def read_price_csv(spark: SparkSession, path: str, suffix: str = ".csv") -> DataFrame:
-    """Headed bar CSVs, one per ticker, in the raw ``price_bars`` layout.
+def with_header(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Lines (``file``, ``cells``) without the headers, and with their file's header as ``header``.
 
-    The ticker is the file name without ``suffix``; the download time is the
-    file's modification time.
+    A header is a line of nothing but ``names``. Headers are broadcast: there
+    is one for each file, and the driver lists the files anyway.
     """
-    df = spark.read.schema(BAR_CSV).option("header", True).csv(path)
-    name = F.col("_metadata.file_name")
-    return df.select(
-        F.regexp_replace(name, "(?i)" + suffix.replace(".", r"\.") + "$", "").alias("ticker"),
-        F.col("Date").alias("bar_time"),
-        F.col("Open").alias("open"), F.col("High").alias("high"), F.col("Low").alias("low"),
-        F.col("Close").alias("close"), F.col("Volume").alias("volume"),
-        F.coalesce(F.col("Dividends"), F.lit(0.0)).alias("dividends"),
-        F.coalesce(F.col("Stock Splits"), F.lit(0.0)).alias("stock_splits"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-    )
+    filled = F.array_compact("cells")
+    is_header = (F.size(filled) > 1) & (F.size(F.array_except(filled, F.array(*[F.lit(n) for n in names]))) == 0)
+    headers = lines.where(is_header).groupBy("file").agg(F.first("cells").alias("header"))
+    return lines.where(~is_header).join(F.broadcast(headers), "file", "left")
+
+
+def _cell(name: str) -> Column:
+    """The text of a line's field by the name in its file's header; null where it is empty or missing."""
+    return F.nullif(F.get("cells", (F.array_position("header", name) - 1).cast("int")), F.lit(""))
+
+
+def price_lines(spark: SparkSession, path: str, suffix: str = ".csv") -> DataFrame:
+    """Every line of headed bar CSVs in the raw ``price_bars`` layout, with ``file``, ``line`` and ``broken``.
+
+    The ticker is the file name without ``suffix``. Columns go by their names.
+    A file without download times counts as downloaded when it was last
+    changed. A line is broken if it has not as many fields as its file's
+    header, or text in place of a number.
+    """
+    lines = spark.read.text(path).where(F.length("value") > 0).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("name"),
+        F.col("_metadata.file_modification_time").alias("modified"), F.col("value").alias("line"),
+        F.split(F.regexp_replace("value", "\r$", ""), ",", -1).alias("cells"))
+    numbers = {"open": "Open", "high": "High", "low": "Low", "close": "Close", "dividends": "Dividends", "stock_splits": "Stock Splits"}
+    kinds = {**{n: ("double", c) for n, c in numbers.items()}, "volume": ("bigint", "Volume"), "fetched_at": ("timestamp", "Fetched At")}
+    unread = [_cell(c).isNotNull() & _cell(c).try_cast(kind).isNull() for kind, c in kinds.values()]
+    broken = F.col("header").isNull() | (F.size("cells") != F.size("header")) | reduce(Column.__or__, unread)
+    value = lambda n: _cell(kinds[n][1]).try_cast(kinds[n][0])
+    return with_header(lines, PRICE_FILE).select(
+        F.regexp_replace("name", "(?i)" + re.escape(suffix) + "$", "").alias("ticker"), _cell("Date").alias("bar_time"),
+        *[value(n).alias(n) for n in ("open", "high", "low", "close", "volume")],
+        *[F.coalesce(value(n), F.lit(0.0)).alias(n) for n in ("dividends", "stock_splits")],
+        F.coalesce(value("fetched_at"), "modified").alias("fetched_at"), "file", "line", broken.alias("broken"))
+
+
+def read_price_csv(spark: SparkSession, path: str, suffix: str = ".csv") -> DataFrame:
+    """The whole lines of headed bar CSVs, one file per ticker, in the raw ``price_bars`` layout."""
+    return price_lines(spark, path, suffix).where(~F.col("broken")).drop("file", "line", "broken")
 
 
 def read_sentiment_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A plain ``Date, Ticker, Sentiment`` file as raw sentiment lines.
+    """Sentiment files as raw sentiment lines, with or without line numbers of their own.
 
-    Line numbers follow the file: they increase down each file (each file is
-    read by one task in order), so the first written line of a day wins as in
-    a stored file with explicit numbers.
+    Lines without a number are numbered down each file, which one task reads
+    in order, so the first written line of a day wins.
     """
-    df = spark.read.schema(SENTIMENT_CSV).option("header", True).option("multiLine", True).csv(path)
-    return df.select(
-        (F.monotonically_increasing_id() + 1).alias("line_no"),
-        F.col("Date").alias("date_text"), F.col("Ticker").alias("ticker"), F.col("Sentiment").alias("sentiment"),
-    )
+    lines = spark.read.schema("a string, b string, c string, d string").option("multiLine", True).csv(path).select(
+        F.col("_metadata.file_path").alias("file"), F.array("a", "b", "c", "d").alias("cells"),
+        (F.monotonically_increasing_id() + 1).alias("place"))
+    return with_header(lines, SENTIMENT_FILE).select(
+        F.coalesce(_cell("line_no").try_cast("bigint"), "place").alias("line_no"), _cell("Date").alias("date_text"),
+        _cell("Ticker").alias("ticker"), _cell("Sentiment").try_cast("int").alias("sentiment"))
 
 
 def read_listing_json(spark: SparkSession, path: str) -> DataFrame:

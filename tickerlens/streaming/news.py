@@ -13,6 +13,10 @@ from tickerlens.sources.news import HIT_COLUMNS, resolve_hits
 from tickerlens.streaming.bars import start
 
 
+#: The stored signal; tickers are text even where all of them are digits.
+SIGNAL = "date date, pos long, neu long, neg long, score double, sentiment int, ticker string"
+
+
 def hit_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     return spark.readStream.schema(NEWS_HITS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
@@ -103,17 +107,13 @@ def sentiment_signal_stream(spark: SparkSession, hit_landing: str, page_landing:
     hit_cols = [f.name for f in NEWS_HITS.fields]
     page_cols = [f.name for f in ARTICLE_PAGES.fields]
 
-    def payload(df: DataFrame, kind: str, cols) -> DataFrame:
-        return df.select(F.lit(kind).alias("kind"), F.to_json(F.struct(*cols)).alias("row"))
-
-    merged = payload(hit_stream(spark, hit_landing, files_per_batch), "hit", hit_cols).unionByName(
-        payload(page_stream(spark, page_landing, files_per_batch), "page", page_cols)
-    )
+    merged = hit_stream(spark, hit_landing, files_per_batch).select(F.struct(*hit_cols).alias("hit")).unionByName(
+        page_stream(spark, page_landing, files_per_batch).select(F.struct(*page_cols).alias("page")), allowMissingColumns=True)
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
-        new_hits = batch.where(F.col("kind") == "hit").select(F.from_json("row", NEWS_HITS).alias("r")).select("r.*")
-        new_pages = batch.where(F.col("kind") == "page").select(F.from_json("row", ARTICLE_PAGES).alias("r")).select("r.*")
+        new_hits = batch.where(F.col("hit").isNotNull()).select("hit.*")
+        new_pages = batch.where(F.col("page").isNotNull()).select("page.*")
         new_hits.write.mode("overwrite").parquet(os.path.join(hits_log, f"batch_id={batch_id}"))
         new_pages.write.mode("overwrite").parquet(os.path.join(pages_log, f"batch_id={batch_id}"))
         all_hits = ingest_hits(spark.read.schema(NEWS_HITS).parquet(hits_log).select(*hit_cols))
@@ -125,7 +125,7 @@ def sentiment_signal_stream(spark: SparkSession, hit_landing: str, page_landing:
             .join(listed, "ticker", "left_semi")
         )
         if _exists(spark, signal):
-            unseen = listed.join(spark.read.parquet(signal).select("ticker").distinct(), "ticker", "left_anti")
+            unseen = listed.join(spark.read.schema(SIGNAL).parquet(signal).select("ticker").distinct(), "ticker", "left_anti")
         else:
             unseen = listed
         touched = touched.unionByName(unseen).distinct()
@@ -141,6 +141,6 @@ def sentiment_signal_stream(spark: SparkSession, hit_landing: str, page_landing:
 
     writer = merged.writeStream.foreachBatch(rescore).option("checkpointLocation", os.path.join(store, "checkpoint"))
     query = start(writer, interval)
-    return query or spark.read.parquet(signal).select("ticker", "date", "pos", "neu", "neg", "score", "sentiment")
+    return query or spark.read.schema(SIGNAL).parquet(signal).select("ticker", "date", "pos", "neu", "neg", "score", "sentiment")
 
 
