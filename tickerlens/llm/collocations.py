@@ -33,9 +33,9 @@ TOP = 2000
 COVERED_PERCENT = 80
 #: Each pass also opens phrases whose bound is a little below the last place, as that place tends to fall.
 SLACK = 0.85
-#: The bitmaps take 8 MB each, whatever the texts hold.
-BITS = 26
-SLICE_BYTES = 2 << 20
+#: The bitmaps take 4 MB each, whatever the texts hold.
+BITS = 25
+SLICE_BYTES = 1 << 20
 
 _SEPARATOR = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
 _FOLD = np.arange(256, dtype=np.uint8)
