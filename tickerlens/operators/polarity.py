@@ -84,27 +84,27 @@ def emphatic_sums(texts: DataFrame, lexicon: DataFrame, text_col: str = "summary
     prevails in their sentence.
     """
     key = list(key)
-    parts = texts.select(*key, F.posexplode_outer(sentences(F.col(text_col))).alias("s", "sentence"))
-    found = token_valences(parts, lexicon, "sentence", [*key, "s"])
-    whole = Window.partitionBy(*key, "s")
+    count = lambda mark: F.length("sentence") - F.length(F.replace(F.col("sentence"), F.lit(mark), F.lit("")))
+    asked = F.when(count("?") > 3, MANY_QUESTIONS).when(count("?") > 1, count("?") * QUESTION_GAIN).otherwise(0.0)
+    marks = F.coalesce(F.least(count("!"), F.lit(4)) * EXCLAMATION_GAIN + asked, F.lit(0.0))
+    parts = texts.select(*key, F.posexplode_outer(sentences(F.col(text_col))).alias("part", "sentence")).withColumn("marks", marks)
+    sentence = [*key, "part", "marks"]
+    found = token_valences(parts, lexicon, "sentence", sentence)
+    whole = Window.partitionBy(*sentence)
     capitals = (F.length("word") > 1) & (F.col("word") == F.upper("word")) & (F.col("word") != F.lower("word"))
     mixed = F.max(F.coalesce(~capitals, F.lit(False))).over(whole)
     but = F.min(F.when(F.col("token") == "but", F.col("i"))).over(whole)
     loud = F.when(capitals & mixed, F.col("v") + F.signum("v") * CAPITALS_GAIN).otherwise(F.col("v"))
     weight = F.when(F.col("i") < but, BEFORE_BUT).when(F.col("i") > but, AFTER_BUT).otherwise(1.0)
     v = F.col("v")
-    sums = found.withColumn("v", loud * weight).groupBy(*key, "s").agg(
+    sums = found.withColumn("v", loud * weight).groupBy(*sentence).agg(
         F.coalesce(F.sum(F.when(v > 0, v + 1.0)), F.lit(0.0)).alias("pos"),
         F.coalesce(F.sum(F.when(v < 0, F.lit(1.0) - v)), F.lit(0.0)).alias("neg"),
         F.coalesce(F.sum(v), F.lit(0.0)).alias("valence"),
         F.count_if(F.col("token").isNotNull() & (v.isNull() | (v == 0))).alias("neutral"),
     )
-    count = lambda mark: F.length("sentence") - F.length(F.replace(F.col("sentence"), F.lit(mark), F.lit("")))
-    asked = F.when(count("?") > 3, MANY_QUESTIONS).when(count("?") > 1, count("?") * QUESTION_GAIN).otherwise(0.0)
-    marks = parts.select(*key, "s", F.coalesce(F.least(count("!"), F.lit(4)) * EXCLAMATION_GAIN + asked, F.lit(0.0)).alias("marks"))
-    same = [sums[c].eqNullSafe(marks[c]) for c in [*key, "s"]]
     side = F.signum("valence")
-    return sums.join(marks, same).select(*[sums[c] for c in key], "pos", "neg", "valence", "neutral", "marks").groupBy(*key).agg(
+    return sums.groupBy(*key).agg(
         F.sum(F.col("pos") + F.when(side > 0, F.col("marks")).otherwise(0.0)).alias("pos_sum"),
         F.sum(F.col("neg") + F.when(side < 0, F.col("marks")).otherwise(0.0)).alias("neg_sum"),
         F.sum(F.col("valence") + side * F.col("marks")).alias("valence_sum"),
