@@ -2,8 +2,8 @@
 
 The stores lie in one folder: the clean bar ``history``, the rejected bars in
 ``quarantine``, the ``hits`` and ``pages`` as delivered, and the ``report``, a
-headed CSV per run date. Rejected bars, hits and pages are kept by the day of
-their download, and taking a day in again replaces it. Runs follow each other by date.
+headed CSV per run date. Taking in the same downloads again changes no store.
+Runs follow each other by date.
 """
 
 from __future__ import annotations
@@ -22,25 +22,30 @@ from tickerlens.plans.models import scores_as_of
 from tickerlens.plans.news import wanted_of
 from tickerlens.plans.reports import finish_report, results_of, scaled_by_news
 from tickerlens.schemas import ARTICLE_PAGES, NEWS_HITS
-from tickerlens.sources.bars import merge_bar_batch, quarantine_bars, read_bar_history
+from tickerlens.sources.bars import has_history, merge_bar_batch, quarantine_bars, read_bar_history
 from tickerlens.sources.news import ingest_hits
 from tickerlens.sources.universe import ticker_list, universe_tickers
 
 
-def _by_day(rows: DataFrame, time: str, path: str) -> None:
-    """Store rows by the UTC day of ``time``, replacing the days that ``rows`` hold."""
-    (
-        rows.withColumn("day", utc_date(F.col(time))).hint("rebalance", "day")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-    )
+def _add_new(rows: DataFrame, key: str, time: str, path: str) -> None:
+    """Append the rows whose key the store does not hold yet, by the month of ``time``."""
+    spark = rows.sparkSession
+    new = rows.dropDuplicates([key]).withColumn("month", F.trunc(utc_date(F.col(time)), "month"))
+    if has_history(spark, path):
+        months = [r.month for r in new.select("month").distinct().collect()]
+        stored = spark.read.parquet(path).where(F.col("month").isin(months)) if months else spark.read.parquet(path)
+        new = new.join(stored.select(key), key, "left_anti")
+    new.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(path)
 
 
 def take_in(spark: SparkSession, store: str, bars: DataFrame, hits: DataFrame, pages: DataFrame) -> None:
-    """Merge downloads into the stores. Hits and pages come in whole days; repeated rows and days change nothing."""
+    """Merge downloads into the stores. Rows that come again change nothing, if rejected bars come in whole days."""
     merge_bar_batch(spark, bars, os.path.join(store, "history"), os.path.join(store, "staging"), count_changes=False)
-    _by_day(quarantine_bars(bars), "fetched_at", os.path.join(store, "quarantine"))
-    _by_day(hits, "searched_at", os.path.join(store, "hits"))
-    _by_day(pages, "fetched_at", os.path.join(store, "pages"))
+    rejected = quarantine_bars(bars).withColumn("day", utc_date(F.col("fetched_at")))
+    rejected.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
+        os.path.join(store, "quarantine"))
+    _add_new(hits, "hit_id", "searched_at", os.path.join(store, "hits"))
+    _add_new(pages, "page_id", "fetched_at", os.path.join(store, "pages"))
 
 
 def end_of_day(spark: SparkSession, store: str, bars: DataFrame, hits: DataFrame, pages: DataFrame, universe: DataFrame,
