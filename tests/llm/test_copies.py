@@ -9,8 +9,8 @@ import numpy as np
 from tickerlens.llm.components import components
 from tickerlens.llm.exact import exact_copies, without_exact_copies
 from tickerlens.llm.fingerprints import alike_documents, fingerprinted, likeness
-from tickerlens.llm.lines import line_copies, similarity
-from tickerlens.llm.near import common_counts, near_copies, without_near_copies
+from tickerlens.llm.lines import connected, line_copies, similarity
+from tickerlens.llm.near import COORDINATES, common_counts, near_copies, suspects, without_near_copies
 from tickerlens.llm.passages import without_repeated_passages
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -73,6 +73,12 @@ def test_near_copies_match_brute_force(spark):
     assert found == {i: (low[i], len(sets[i])) for i in range(len(texts))}
 
 
+def test_unrelated_texts_with_close_coordinates_are_no_suspects(spark):
+    # Made up: coordinates of 2,000 unrelated texts that differ only in their upper 32 bits.
+    rows = [(i, [(i * COORDINATES + j) << 32 | j % 3 for j in range(COORDINATES)]) for i in range(2000)]
+    assert suspects(spark.createDataFrame(rows, "node long, signature array<long>")).count() == 0
+
+
 def test_common_counts_do_not_depend_on_the_column_width():
     rng = np.random.default_rng(5)
     sets = [np.unique(rng.integers(0, 60, n).astype(np.uint64)) for n in (0, 5, 30, 50)]
@@ -158,6 +164,17 @@ def test_lines_that_differ_in_digits_and_marks_are_copies(spark):
     assert found == {(1, 0, 0, 1), (2, 0, 0, 1), (3, 0, 0, 0)}
 
 
+def test_lines_with_other_numbers_stay_unless_they_are_alike(spark):
+    texts = ["Total 9", "Total 12345678", "Price: 80.00", "Price: 12.50", "Chapter 2", "Chapter 1"]
+    assert line_copies(documents(spark, texts)).count() == 0
+
+
+def test_members_are_compared_until_they_are_reached():
+    places = np.array([0, 10, 1, 11, 30, 2, 12, 3])
+    root = connected(len(places), lambda i, others: others[np.abs(places[others] - places[i]) == 1])
+    assert root.tolist() == [0, 1, 0, 1, 4, 0, 1, 0]
+
+
 def test_short_lines_are_copies_if_all_words_are_the_same(spark):
     texts = ["All rights reserved\nfirst", "second\nall rights reserved.", "All rights deserved"]
     assert [(r.doc_id, r.number, r.keep_id, r.keep_number) for r in line_copies(documents(spark, texts)).collect()] == [(1, 1, 0, 0)]

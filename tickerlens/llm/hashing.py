@@ -127,13 +127,15 @@ def permutations(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
             rng.integers(0, 2**63, count, dtype=np.uint64))
 
 
-def minhashes(shingles: np.ndarray, first: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """For each text the smallest 32-bit value of its shingles under each function; all ones without shingles."""
+def minhashes(shingles: np.ndarray, first: np.ndarray, functions: tuple[np.ndarray, np.ndarray],
+              kind: type[np.unsignedinteger] = np.uint32) -> np.ndarray:
+    """For each text the smallest value of its shingles under each function, of 32 or 64 bits; all ones without shingles."""
     filled = np.diff(first) > 0
-    out = np.full((len(functions[0]), len(filled)), 0xFFFFFFFF, np.uint32)
+    out = np.full((len(functions[0]), len(filled)), np.iinfo(kind).max, kind)
+    spare = np.uint64(64 - np.iinfo(kind).bits)
     if filled.any():
         starts = first[:-1][filled]
         for j, (a, b) in enumerate(zip(*functions)):
-            values = ((shingles * a + b) >> np.uint64(32)).astype(np.uint32)
+            values = ((shingles * a + b) >> spare).astype(kind)
             out[j, filled] = np.minimum.reduceat(values, starts)
     return out.T

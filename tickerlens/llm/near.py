@@ -36,12 +36,16 @@ SEED = 41
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text the sorted distinct hashes of its word shingles, and its signature."""
+    """For each text the sorted distinct hashes of its word shingles, and its signature.
+
+    Coordinates have 64 bits: the smallest of many hashes lie close together,
+    and with 32 bits unrelated texts of a large corpus would share some by chance.
+    """
     functions = permutations(COORDINATES, SEED)
     for _, _, data, offsets in slices(texts):
         hashes, first, _, _ = word_hashes(data, offsets)
         shingles, begin = shingle_hashes(hashes, first, words)
-        signatures = minhashes(shingles, begin, functions)
+        signatures = minhashes(shingles, begin, functions, np.uint64)
         for i in range(len(offsets) - 1):
             yield np.unique(shingles[begin[i]:begin[i + 1]]), signatures[i]
 
@@ -60,23 +64,22 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), m.view(np.int32))
+            found = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), m.view(np.int64))
                      for s, m in shingle_sets(batch.column(1), words)]
-            signatures = np.concatenate([x[2] for x in found]) if found else np.zeros(0, np.int32)
+            signatures = np.concatenate([x[2] for x in found]) if found else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.binary()),
                 pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * COORDINATES, signatures),
             ], ["doc_id", "n_shingles", "digest", "signature"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = stored(texts.mapInArrow(sets, "doc_id long, n_shingles long, digest binary, signature array<int>"), "signatures")
+    found = stored(texts.mapInArrow(sets, "doc_id long, n_shingles long, digest binary, signature array<long>"), "signatures")
 
     # Texts with equal shingle sets are one class, represented by its smallest doc_id.
     classes = stored(
         found.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
         .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "classes")
-    suspects = _suspects(classes)
-    links = confirmed_links(texts, suspects, words, percent)
+    links = confirmed_links(texts, suspects(classes), words, percent)
     groups = components(links)
 
     labelled = classes.select("digest", "node").join(groups, "node", "left").select(
@@ -87,13 +90,13 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
                         F.coalesce(F.col("doc_id") == component, F.col("component").isNull()).alias("kept"))
 
 
-def _suspects(classes: DataFrame) -> DataFrame:
+def suspects(classes: DataFrame) -> DataFrame:
     """Texts that may have near copies, with the group to look for them in: columns node, cluster.
 
     Texts that share one of their rarest coordinate values end up in one cluster.
     """
-    value = F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("low").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
-    posts = classes.select("node", F.posexplode("signature").alias("place", "low")).select("node", value.alias("value"))
+    posts = classes.select("node", F.posexplode("signature").alias("place", "low")).select(
+        "node", F.xxhash64("place", "low").alias("value"))
     common = posts.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Values of one text only count as its rarest but need no posting.
     prefix = F.greatest(F.lit(0), F.size("shared") + (COORDINATES - MATCHES + 1 - COORDINATES))
@@ -115,7 +118,7 @@ def confirmed_links(texts: DataFrame, suspects: DataFrame, words: int, percent:
             found = list(shingle_sets(batch.column("text"), words))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("node", "cluster", "blocks", "block")),
-                 pa.array([s.tobytes() for s, _ in found], pa.binary()), pa.array([m.tobytes() for _, m in found], pa.binary())],
+                 pa.array([s.tobytes() for s, _ in found], pa.binary()), pa.array([m.astype(np.uint32).tobytes() for _, m in found], pa.binary())],
                 ["node", "cluster", "blocks", "block", "shingles", "signature"])
 
     members = among(texts, suspects.select("node"), "doc_id").join(dealt, F.col("doc_id") == F.col("node")).select("node", "cluster", "blocks", "block", "text")
