@@ -31,6 +31,11 @@ def test_a_template_with_a_closing_prompt_keeps_its_spans():
     assert [unescaped(text[a:b]) for _, _, a, b in spans] == [t for _, t in TURNS]
 
 
+def test_a_closing_prompt_may_look_like_the_next_turn():
+    text, spans = turn_spans(lambda turns: marked_turns(turns) + "<|im_start|>assistant\n", TURNS)
+    assert spans == turn_spans(marked_turns, TURNS)[1] and text.startswith(marked_turns(TURNS))
+
+
 def test_a_template_that_rewrites_history_is_detected(spark):
     last_only = lambda turns: "".join(f"{r}: {t if i == len(turns) - 1 else '...'}\n" for i, (r, t) in enumerate(turns))
     rows = [(1, i, r, t) for i, (r, t) in enumerate([("user", "hello"), ("assistant", "hi"), ("user", "bye")])]
@@ -55,6 +60,7 @@ def test_personal_data_spans(spark):
         "card 4539 1488 0343 6467, not 4539 1488 0343 6468": [("card", 5, 24)],
         "call +1 (743) 555-3824.": [("phone", 5, 22)],
         "IBAN GB82 WEST 1234 5698 7654 32, not GB82 WEST 1234 5698 7654 33": [("iban", 5, 32)],
+        "AT61 1904 3002 3457 3201 BIC": [("iban", 0, 24)], "BE68539007547034 12 May": [("iban", 0, 16)],
         "ssn 123-45-6789": [("ssn", 4, 15)], "part 123-45-6789": [], "": [], None: [], "1" * 100_000 + "a" * 100_000 + "@": [],
     }
     docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")

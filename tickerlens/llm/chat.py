@@ -67,19 +67,23 @@ def turn_spans(template: Template, turns: list[Turn]) -> tuple[str, list[tuple[i
 
     The spans are None if the template rewrites what it wrote for earlier turns.
     A template may end every output with the same closing string, such as a
-    prompt for the next answer; it belongs to no turn.
+    prompt for the next answer; it belongs to no turn. The output without turns
+    shows it, as the next turn may begin like the prompt.
     """
     before, spans = template([]), []
+    closing = _shared(before[::-1], template(turns[:1])[::-1])
     for i, (role, _) in enumerate(turns):
         after = template(turns[:i + 1])
         probe = [template([*turns[:i], (role, mark)]) for mark in PROBES]
         head = _shared(*probe)
         tail = len(probe[0]) - head - 1
-        start = _shared(before, after)
-        closing = before[start:]
-        if not after.endswith(closing) or spans and start < spans[-1][1]:
-            return template(turns), None
-        spans.append((start, len(after) - len(closing), head, len(after) - tail))
+        start = len(before) - closing
+        if after[:start] != before[:start] or not after.endswith(before[start:]):
+            # A template may also close only outputs that have turns.
+            start = _shared(before, after)
+            if not after.endswith(before[start:]) or spans and start < spans[-1][1]:
+                return template(turns), None
+        spans.append((start, len(after) - len(before) + start, head, len(after) - tail))
         before = after
     return before, spans
 

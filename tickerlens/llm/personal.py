@@ -11,6 +11,22 @@ from pyspark.sql import functions as F
 
 from tickerlens.llm.tables import read
 
+#: The countries whose account numbers (IBAN) have so many characters.
+ACCOUNT_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """Account numbers of their country's length, written as one word or in groups of four."""
+    rest = lambda n: rf"(?:\x20?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf"\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+    kinds = "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}{rest(n)}" for n, names in ACCOUNT_COUNTRIES.items())
+    return f"(?<![A-Za-z0-9])(?:{kinds})(?![A-Za-z0-9])"
+
+
 #: Kinds in the order in which spans with the same start are listed. Possessive quantifiers and the look-behinds
 #: keep the search linear in texts of long unbroken runs; the matches are those of the plain patterns.
 PATTERNS = {
@@ -18,7 +34,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban": account_pattern(),
     "ssn": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
 }
 #: A text without these characters can't match.
@@ -70,7 +86,7 @@ def confirmed(kind: str, match: Column) -> Column:
         return F.length(digits).between(9, 15)
     if kind == "iban":
         plain = F.replace(match, F.lit(" "), F.lit(""))
-        return F.length(plain).between(15, 34) & mod97(plain)
+        return mod97(plain)
     if kind == "ssn":
         return ~match.rlike(r"^(000|666|9)|-00-|-0000$")
     return F.lit(True)
