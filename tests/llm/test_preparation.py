@@ -1,6 +1,7 @@
 """Chats, personal data, quality, mixing and packing."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -68,6 +69,14 @@ def test_personal_data_spans(spark):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_many_addresses_in_one_text_are_all_placed(spark):
+    # Made-up addresses.
+    text = " ".join(f"é🙂 e-mail a{i}@b.org" for i in range(100_000))
+    (row,) = personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(x.start, x.end) for x in row.found] == [m.span() for m in re.finditer(r"a\d+@b\.org", text)]
+    assert {x.score for x in row.found} == {1.0}
+
+
 def test_quality_is_learnt_from_labels(spark):
     rng = random.Random(6)
     text = lambda good: " ".join(rng.choice(["this", "plain", "prose", "reads", "well"]) + ("" if good else "$$$") for _ in range(40))

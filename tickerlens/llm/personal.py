@@ -50,6 +50,7 @@ CONTEXT = {
     "ssn": r"ssn|social|security|tax",
 }
 CONTEXT_CHARS = 40
+BLOCK_CHARS = 1000
 #: Score of a confirmed span of each kind without context; context adds CONTEXT_SCORE. Kinds with a checksum or an
 #: unmistakable form stand alone, a social security number needs its context.
 SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "ssn": 0.3}
@@ -102,15 +103,29 @@ def _spans(kind: str) -> Column:
 def _placed(kind: str) -> Column:
     """The matches with their places, from the lengths of the pieces between them."""
     matches, pieces = F.col(f"_{kind}"), F.split("text", PATTERNS[kind], -1)
-    pairs = F.arrays_zip(F.transform(pieces, F.length).alias("gap"), matches.alias("match"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start int, end int, match string>>").alias("found"))
-    start = lambda done, p: done["at"] + p["gap"]
-    end = lambda done, p: start(done, p) + F.length(p["match"])
-    walked = F.aggregate(
-        F.slice(pairs, F.lit(1), F.size(matches)), empty,
-        lambda done, p: F.struct(end(done, p).alias("at"), F.concat(done["found"], F.array(F.struct(
-            start(done, p).alias("start"), end(done, p).alias("end"), p["match"].alias("match")))).alias("found")))
-    return F.when(F.size(matches) > 0, walked["found"]).otherwise(empty["found"])
+    steps = F.zip_with(F.slice(pieces, F.lit(1), F.size(matches)), matches, lambda gap, match: F.length(gap) + F.length(match))
+    placed = F.zip_with(matches, running_sums(steps, F.size(matches)), lambda match, end: F.struct(
+        (end - F.length(match)).alias("start"), end.alias("end"), match.alias("match")))
+    return F.when(F.size(matches) > 0, placed).otherwise(F.array().cast("array<struct<start int, end int, match string>>"))
+
+
+def running_sums(numbers: Column, size: Column) -> Column:
+    """The sum of each number of an array and all before it.
+
+    Each pass adds the sum that ends 1, 2, 4, ... places before, so an array
+    of n numbers takes log(n) passes and none grows a result entry by entry.
+    """
+    strides = F.filter(F.array(*[F.lit(2**i) for i in range(31)]), lambda stride: stride < size)
+    return F.aggregate(strides, numbers, lambda sums, stride: F.transform(
+        sums, lambda x, i: x + F.coalesce(F.get(sums, i - stride), F.lit(0))))
+
+
+def _before(start: Column) -> Column:
+    """The CONTEXT_CHARS characters before a place, taken from the blocks that hold them and not from the whole text."""
+    first = F.greatest(F.lit(0), start - CONTEXT_CHARS)
+    block = F.floor(first / BLOCK_CHARS).cast("int")
+    around = F.concat(F.get("_blocks", block), F.coalesce(F.get("_blocks", block + 1), F.lit("")))
+    return F.substring(around, first - block * BLOCK_CHARS + 1, start - first)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -122,13 +137,13 @@ def personal_data(docs: DataFrame) -> DataFrame:
     overlap. Null and empty texts have none.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.select("*", *[_spans(kind).alias(f"_{kind}") for kind in PATTERNS])
-    rows = rows.select("doc_id", "text", *[_placed(kind).alias(f"_{kind}") for kind in PATTERNS])
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    rows = rows.select("*", blocks.alias("_blocks"), *[_spans(kind).alias(f"_{kind}") for kind in PATTERNS])
+    rows = rows.select("doc_id", "_blocks", *[_placed(kind).alias(f"_{kind}") for kind in PATTERNS])
 
     def scored(rank: int, kind: str) -> Column:
         def span(x: Column) -> Column:
-            before = F.greatest(F.lit(0), x["start"] - CONTEXT_CHARS)
-            near = F.lower(F.substring(F.col("text"), before + 1, x["start"] - before)).rlike(CONTEXT[kind])
+            near = F.lower(_before(x["start"])).rlike(CONTEXT[kind])
             more = SSN_CONTEXT_SCORE if kind == "ssn" else CONTEXT_SCORE
             return F.struct(x["start"].alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end"), F.lit(kind).alias("kind"),
                             (F.lit(SCORE[kind]) + F.when(near, more).otherwise(0.0)).alias("score"))
