@@ -144,6 +144,12 @@ def spanning_links(nodes: np.ndarray, sets: list[np.ndarray], signatures: np.nda
         lengths = np.array([len(s) for s in sets])
         overlap = common_counts(sets)
         alike &= 100 * overlap >= percent * (lengths[:, None] + lengths[None, :] - overlap)
+    return spanning(nodes, alike)
+
+
+def spanning(nodes: np.ndarray, alike: np.ndarray) -> pd.DataFrame:
+    """Links from each node to the first one that it is connected with, given which nodes are alike."""
+    n = len(nodes)
     root = np.arange(n)
     for _ in range(n):
         lowest = np.where(alike, root[None, :], n).min(1)
