@@ -40,6 +40,16 @@ def tokens(text: Column) -> Column:
     return F.transform(words(text), F.lower)
 
 
+def spaced_words(text: Column) -> Column:
+    """The tokens of ``words`` in one string with spaces between them, which reaches Python faster than an array."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}']+", " ")
+
+
+def sentence_words(parts: Column) -> Column:
+    """``spaced_words`` of each sentence, a line each."""
+    return F.array_join(F.transform(parts, spaced_words), "\n")
+
+
 def sentences(text: Column) -> Column:
     """Array of trimmed, non-empty sentences."""
     parts = F.split(F.coalesce(text, F.lit("")), SENTENCE_BREAK)

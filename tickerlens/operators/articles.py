@@ -10,6 +10,8 @@ from tickerlens.operators.polarity import text_classes, text_scores
 from tickerlens.operators.summaries import summarize_texts
 
 PAGE_COLUMNS = ["page_id", "url", "fetched_at", "ok", "media_host", "title", "body"]
+#: What tells the downloads of a url apart and which is the latest.
+DOWNLOAD = ["url", "fetched_at", "page_id"]
 ARTICLE_COLUMNS = ["ticker", "link", "date", "media", "headline", "fetched", "page_id", "title", "body"]
 
 
@@ -85,17 +87,19 @@ def pages_of(pages: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def page_summaries(extracted: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``url, n_sentences, summary`` of every link's latest successful download.
+    """``n_sentences, summary`` of every successful download, with the columns of DOWNLOAD.
 
     The summary depends only on the page, so it is computed once per page
-    however many tickers' searches found the link.
+    however many tickers' searches found the link, and before downloads are
+    compared, so that no full text is shuffled.
     """
-    return summarize_texts(latest_good_pages(extracted), lexicon, ["url"], "body")
+    return summarize_texts(extracted.where(F.col("ok")), lexicon, DOWNLOAD, "body")
 
 
 def with_page_values(pairs: DataFrame, per_page: DataFrame, missing: dict) -> DataFrame:
-    """``ticker, link, date`` and the page's columns named in ``missing``, whose values articles without a page get."""
-    joined = pairs.join(per_page, F.col("link") == F.col("url"), "left")
+    """``ticker, link, date`` and columns of the link's latest download: those named in ``missing``, with the values of articles without one."""
+    latest = per_page.groupBy("url").agg(F.max_by(F.struct(*missing), F.struct("fetched_at", "page_id")).alias("p")).select("url", "p.*")
+    joined = pairs.join(latest, F.col("link") == F.col("url"), "left")
     return joined.select("ticker", "link", "date", *[F.coalesce(c, F.lit(v)).alias(c) for c, v in missing.items()])
 
 
@@ -106,11 +110,11 @@ def article_summaries(pairs: DataFrame, extracted: DataFrame, lexicon: DataFrame
 
 def article_classes(pairs: DataFrame, extracted: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each article's polarity sums and class; neutral where no download succeeded."""
-    classes = text_classes(page_summaries(extracted, lexicon), lexicon, ["url"])
+    classes = text_classes(page_summaries(extracted, lexicon), lexicon, DOWNLOAD)
     return with_page_values(pairs, classes, {"pos": 0.0, "neg": 0.0, "class": "neutral"})
 
 
 def article_scores(pairs: DataFrame, extracted: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each article's polarity shares and compound score; 0 where no download succeeded."""
-    scores = text_scores(page_summaries(extracted, lexicon), lexicon, ["url"])
+    scores = text_scores(page_summaries(extracted, lexicon), lexicon, DOWNLOAD)
     return with_page_values(pairs, scores, dict.fromkeys(["neg", "neu", "pos", "compound"], 0.0))

@@ -1,18 +1,19 @@
 """Keywords and extractive summaries of article text (word-frequency sentence scoring, after Luhn).
 
-Each article's sentences and tokens are exploded into rows; every later window
-and aggregate is keyed by the article first, so once the articles are
-partitioned by (ticker, link) no further shuffle is needed and no article ever
-meets another article's rows.
+Each text is worked on in its own row, where it was read: Spark splits it into
+sentences and tokens, and a small function picks the best of them. No token
+becomes a row, so nothing is sorted or shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.functions.text import sentences, tokens
-from tickerlens.operators.sizing import broadcast_if_small
+from tickerlens.functions.text import sentence_words, sentences, spaced_words
+from tickerlens.operators.shipping import ship_package
 
 KEY = ["ticker", "link"]
 KEYWORDS = 10
@@ -24,22 +25,30 @@ def stop_terms(lexicon: DataFrame) -> DataFrame:
     return lexicon.where(F.col("kind") == "stop").select(F.col("term").alias("token"), F.lit(True).alias("is_stop"))
 
 
-def article_keywords(articles: DataFrame, lexicon: DataFrame, k: int = KEYWORDS) -> DataFrame:
-    """The ``k`` most frequent non-stop tokens of each article body, ties by token (code-point order).
+def stop_words(lexicon: DataFrame) -> frozenset[str]:
+    """The stop words themselves, for functions on single texts."""
+    return frozenset(row.token for row in stop_terms(lexicon).select("token").collect())
+
+
+def frequent_tokens(found: list[str], stops: frozenset[str], k: int) -> list[str]:
+    """The ``k`` most frequent tokens that are not stop words, ties in code-point order."""
+    counts = Counter(t for t in found if t not in stops)
+    return sorted(counts, key=lambda t: (-counts[t], t))[:k]
 
-    ``explode_outer`` keeps a row for a body without tokens, so every article
-    leaves one row (with an empty list) without joining back to the articles.
-    """
-    toks = articles.select(*KEY, F.explode_outer(tokens(F.col("body"))).alias("token"))
-    toks = toks.join(broadcast_if_small(stop_terms(lexicon)), "token", "left")
-    counted = toks.groupBy(*KEY, "token").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.col("token").isNull() | F.col("is_stop").isNotNull()).alias("skip")
-    )
-    rank = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col("skip"), F.col("n").desc(), F.col("token")))
-    ranked = counted.withColumn("r", rank)
-    keep = (F.col("r") <= k) & ~F.col("skip")
-    listed = ranked.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.when(keep, F.struct("r", "token")))).alias("kw"))
-    return listed.select(*KEY, F.transform("kw", lambda x: x["token"]).alias("keywords"))
+
+def best_sentences(found: list[list[str]], stops: frozenset[str], n: int) -> list[int]:
+    """The numbers of the ``n`` best sentences, given as their tokens, in text order."""
+    counts = Counter(t for sentence in found for t in sentence if t not in stops)
+    scores = [sum(counts[t] for t in sentence) / len(sentence) if sentence else 0.0 for sentence in found]
+    return sorted(sorted(range(len(found)), key=lambda i: -scores[i])[:n])
+
+
+def article_keywords(articles: DataFrame, lexicon: DataFrame, k: int = KEYWORDS) -> DataFrame:
+    """The ``k`` most frequent non-stop tokens of each article body, ties by token (code-point order)."""
+    ship_package()
+    stops = stop_words(lexicon)
+    frequent = F.udf(lambda found: frequent_tokens(found.split(), stops, k), "array<string>", useArrow=True)
+    return articles.select(*KEY, frequent(F.lower(spaced_words(F.col("body")))).alias("keywords"))
 
 
 def summarize_texts(texts: DataFrame, lexicon: DataFrame, key=("url",), text_col: str = "body",
@@ -49,36 +58,15 @@ def summarize_texts(texts: DataFrame, lexicon: DataFrame, key=("url",), text_col
     A token's frequency is its count in the whole text, stop terms excluded; a
     sentence scores the sum of its non-stop tokens' frequencies over its token
     count (0 without tokens). The best ``n`` sentences (ties to the earlier)
-    are joined in text order. ``posexplode_outer`` keeps one row for an empty
-    text, so each text yields one row (summary '') from a single pass. Only the
-    first token of a sentence carries the sentence's text through the sorts.
-    Every window and aggregate is keyed by the text first.
+    are joined in text order; an empty text has the summary ''.
     """
-    key = list(key)
-    sents = texts.select(*key, F.posexplode_outer(sentences(F.col(text_col))).alias("s", "sentence"))
-    toks = sents.select(*key, "s", "sentence", F.posexplode_outer(tokens(F.col("sentence"))).alias("i", "token"))
-    toks = toks.select(*key, "s", "token", F.when(F.coalesce("i", F.lit(0)) == 0, F.col("sentence")).alias("sentence"))
-    toks = toks.join(broadcast_if_small(stop_terms(lexicon)), "token", "left")
-    per_token = Window.partitionBy(*key, "token")
-    freq = F.when(F.col("token").isNotNull() & F.col("is_stop").isNull(), F.count(F.lit(1)).over(per_token))
-    scored = (
-        toks.withColumn("freq", freq)
-        .groupBy(*key, "s")
-        .agg(F.sum("freq").alias("f"), F.count("token").alias("t"), F.max("sentence").alias("sentence"))
-        .withColumn("score", F.when(F.col("t") > 0, F.coalesce(F.col("f"), F.lit(0)) / F.col("t")).otherwise(F.lit(0.0)))
-    )
-    best = Window.partitionBy(*key).orderBy(F.col("score").desc(), F.col("s"))
-    chosen = (
-        scored.withColumn("r", F.row_number().over(best))
-        .groupBy(*key)
-        .agg(
-            F.array_sort(F.collect_list(F.when((F.col("r") <= n) & F.col("sentence").isNotNull(),
-                                               F.struct("s", "sentence")))).alias("picked"),
-            F.count("sentence").alias("n_sentences"),
-        )
-    )
-    return chosen.select(
+    ship_package()
+    stops = stop_words(lexicon)
+    best = F.udf(lambda found: best_sentences([line.split() for line in found.split("\n")], stops, n), "array<int>", useArrow=True)
+    split = texts.select(*key, sentences(F.col(text_col)).alias("sentences"))
+    picked = split.withColumn("picked", best(F.lower(sentence_words(F.col("sentences")))))
+    return picked.select(
         *key,
-        F.col("n_sentences").cast("int").alias("n_sentences"),
-        F.array_join(F.transform("picked", lambda x: x["sentence"]), " ").alias("summary"),
+        F.size("sentences").alias("n_sentences"),
+        F.array_join(F.transform("picked", lambda i: F.get("sentences", i)), " ").alias("summary"),
     )
