@@ -1,8 +1,7 @@
 """Lexicon polarity of article summaries (rule-based, after Hutto and Gilbert's VADER).
 
-Tokens are exploded with their position and joined to the lexicon, which has
-a fixed size and is broadcast. Boosters and negations look back one and three
-tokens with ``lag`` over the article's token order.
+Each text is scored in its own row: Spark splits it into tokens, and a small
+function adds up their valences. The lexicon has a fixed size and goes with it.
 
 Rules: a 'valence' token has valence v = weight. A 'booster' just before it
 moves v away from zero by the booster's weight (v + b for v > 0, v - b for
@@ -12,12 +11,15 @@ Then ``pos = sum(v + 1 | v > 0)`` and ``neg = sum(1 - v | v < 0)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.functions.sentiment import classify_polarity
-from tickerlens.functions.text import sentences, words
-from tickerlens.operators.sizing import broadcast_if_small
+from tickerlens.functions.text import sentence_words, sentences, spaced_words
+from tickerlens.operators.shipping import ship_package
 
 KEY = ["ticker", "link"]
 # Factor applied to a valence that follows a negation within three tokens.
@@ -33,39 +35,62 @@ MANY_QUESTIONS = 0.96
 BEFORE_BUT, AFTER_BUT = 0.5, 1.5
 
 
-def token_valences(texts: DataFrame, lexicon: DataFrame, text_col: str = "summary", key=KEY) -> DataFrame:
-    """One row per token of each text with its rule-adjusted valence ``v`` (null if not a valence term)."""
-    key = list(key)
-    toks = texts.select(*key, F.posexplode_outer(words(F.col(text_col))).alias("i", "word")).withColumn("token", F.lower("word"))
-    lex = lexicon.select(F.col("term").alias("token"), "weight", "kind")
-    toks = toks.join(broadcast_if_small(lex), "token", "left")
-    w = Window.partitionBy(*key).orderBy("i")
-    base = F.when(F.col("kind") == "valence", F.col("weight"))
-    prev_kind, prev_weight = F.lag("kind", 1).over(w), F.lag("weight", 1).over(w)
-    boosted = (
-        F.when((prev_kind == "booster") & (base > 0), base + prev_weight)
-        .when((prev_kind == "booster") & (base < 0), base - prev_weight)
-        .otherwise(base)
-    )
-    negated = None
-    for back in range(1, NEGATION_REACH + 1):
-        hit = F.coalesce(F.lag("kind", back).over(w) == "negation", F.lit(False))
-        negated = hit if negated is None else (negated | hit)
-    return toks.withColumn("v", F.when(negated, boosted * F.lit(NEGATION_SCALAR)).otherwise(boosted))
+SUMS = "pos_sum double, neg_sum double, valence_sum double, neutral_tokens long"
+Terms = dict[str, tuple[str, float]]
 
 
-def polarity_sums(texts: DataFrame, lexicon: DataFrame, text_col: str = "summary", key=KEY) -> DataFrame:
-    """Per text: pos and neg sums, the valence sum and the neutral-token count.
+def terms(lexicon: DataFrame) -> Terms:
+    """Kind and weight of each term."""
+    return {row.term: (row.kind, row.weight) for row in lexicon.select("term", "kind", "weight").collect()}
+
+
+def valences(found: list[str], lexicon: Terms) -> list[float]:
+    """The rule-adjusted valence of each token of a text, 0 for those without one."""
+    known = [lexicon.get(token, ("", 0.0)) for token in found]
+    out = []
+    for i, (kind, v) in enumerate(known):
+        if kind != "valence" or not v:
+            out.append(0.0)
+            continue
+        if i and known[i - 1][0] == "booster":
+            v += known[i - 1][1] if v > 0 else -known[i - 1][1]
+        if any(kind == "negation" for kind, _ in known[max(i - NEGATION_REACH, 0):i]):
+            v *= NEGATION_SCALAR
+        out.append(v)
+    return out
+
+
+def sums(found: list[float]) -> tuple[float, float, float, int]:
+    """Of the valences of a text: pos and neg sums, the valence sum and the number of neutral tokens."""
+    return sum_of(v + 1.0 for v in found if v > 0), sum_of(1.0 - v for v in found if v < 0), sum_of(found), found.count(0.0)
 
-    A text without tokens keeps one row (zeros) through ``posexplode_outer``.
-    """
-    v = F.col("v")
-    return token_valences(texts, lexicon, text_col, key).groupBy(*key).agg(
-        F.coalesce(F.sum(F.when(v > 0, v + 1.0)), F.lit(0.0)).alias("pos_sum"),
-        F.coalesce(F.sum(F.when(v < 0, F.lit(1.0) - v)), F.lit(0.0)).alias("neg_sum"),
-        F.coalesce(F.sum(v), F.lit(0.0)).alias("valence_sum"),
-        F.count_if(F.col("token").isNotNull() & (v.isNull() | (v == 0))).cast("bigint").alias("neutral_tokens"),
-    )
+
+def sum_of(numbers: Iterable[float]) -> float:
+    """The numbers added one after the other, as Spark adds them."""
+    total = 0.0
+    for number in numbers:
+        total += number
+    return total
+
+
+def emphasised(found: list[float], tokens: list[str], capitals: list[bool]) -> list[float]:
+    """The valences of a sentence with the weight of words in capitals and of clauses around 'but'."""
+    mixed = not all(capitals)
+    but = tokens.index("but") if "but" in tokens else None
+    out = []
+    for i, v in enumerate(found):
+        if v and mixed and capitals[i]:
+            v += math.copysign(CAPITALS_GAIN, v)
+        out.append(v if but is None or i == but else v * (BEFORE_BUT if i < but else AFTER_BUT))
+    return out
+
+
+def polarity_sums(texts: DataFrame, lexicon: DataFrame, text_col: str = "summary", key=KEY) -> DataFrame:
+    """Per text: pos and neg sums, the valence sum and the neutral-token count; zeros for a text without tokens."""
+    ship_package()
+    known = terms(lexicon)
+    summed = F.udf(lambda found: sums(valences(found.split(), known)), SUMS, useArrow=True)
+    return texts.select(*key, summed(F.lower(spaced_words(F.col(text_col)))).alias("s")).select(*key, "s.*")
 
 
 def text_classes(texts: DataFrame, lexicon: DataFrame, key=KEY, text_col: str = "summary") -> DataFrame:
@@ -83,33 +108,27 @@ def emphatic_sums(texts: DataFrame, lexicon: DataFrame, text_col: str = "summary
     a half times. Exclamation and question marks strengthen the side that
     prevails in their sentence.
     """
-    key = list(key)
-    count = lambda mark: F.length("sentence") - F.length(F.replace(F.col("sentence"), F.lit(mark), F.lit("")))
-    asked = F.when(count("?") > 3, MANY_QUESTIONS).when(count("?") > 1, count("?") * QUESTION_GAIN).otherwise(0.0)
-    marks = F.coalesce(F.least(count("!"), F.lit(4)) * EXCLAMATION_GAIN + asked, F.lit(0.0))
-    parts = texts.select(*key, F.posexplode_outer(sentences(F.col(text_col))).alias("part", "sentence")).withColumn("marks", marks)
-    sentence = [*key, "part", "marks"]
-    found = token_valences(parts, lexicon, "sentence", sentence)
-    whole = Window.partitionBy(*sentence)
-    capitals = (F.length("word") > 1) & (F.col("word") == F.upper("word")) & (F.col("word") != F.lower("word"))
-    mixed = F.max(F.coalesce(~capitals, F.lit(False))).over(whole)
-    but = F.min(F.when(F.col("token") == "but", F.col("i"))).over(whole)
-    loud = F.when(capitals & mixed, F.col("v") + F.signum("v") * CAPITALS_GAIN).otherwise(F.col("v"))
-    weight = F.when(F.col("i") < but, BEFORE_BUT).when(F.col("i") > but, AFTER_BUT).otherwise(1.0)
-    v = F.col("v")
-    sums = found.withColumn("v", loud * weight).groupBy(*sentence).agg(
-        F.coalesce(F.sum(F.when(v > 0, v + 1.0)), F.lit(0.0)).alias("pos"),
-        F.coalesce(F.sum(F.when(v < 0, F.lit(1.0) - v)), F.lit(0.0)).alias("neg"),
-        F.coalesce(F.sum(v), F.lit(0.0)).alias("valence"),
-        F.count_if(F.col("token").isNotNull() & (v.isNull() | (v == 0))).alias("neutral"),
-    )
-    side = F.signum("valence")
-    return sums.groupBy(*key).agg(
-        F.sum(F.col("pos") + F.when(side > 0, F.col("marks")).otherwise(0.0)).alias("pos_sum"),
-        F.sum(F.col("neg") + F.when(side < 0, F.col("marks")).otherwise(0.0)).alias("neg_sum"),
-        F.sum(F.col("valence") + side * F.col("marks")).alias("valence_sum"),
-        F.sum("neutral").cast("bigint").alias("neutral_tokens"),
-    )
+    ship_package()
+    known = terms(lexicon)
+
+    def marks(sentence: Column) -> Column:
+        count = lambda mark: F.length(sentence) - F.length(F.replace(sentence, F.lit(mark), F.lit("")))
+        asked = F.when(count("?") > 3, MANY_QUESTIONS).when(count("?") > 1, count("?") * QUESTION_GAIN).otherwise(0.0)
+        return (F.least(count("!"), F.lit(4)) * EXCLAMATION_GAIN + asked).cast("double")
+
+    def summed(found: str, lowered: str, marks: list[float]) -> tuple[float, float, float, int]:
+        pos = neg = valence = 0.0
+        neutral = 0
+        for line, low, mark in zip(found.split("\n"), lowered.split("\n"), marks):
+            tokens, loud = low.split(), [len(w) > 1 and w == w.upper() != w.lower() for w in line.split()]
+            p, n, v, others = sums(emphasised(valences(tokens, known), tokens, loud))
+            pos, neg = pos + p + (mark if v > 0 else 0.0), neg + n + (mark if v < 0 else 0.0)
+            valence, neutral = valence + v + (math.copysign(mark, v) if v else 0.0), neutral + others
+        return pos, neg, valence, neutral
+
+    split = texts.select(*key, sentences(F.col(text_col)).alias("sentences"))
+    parts = split.select(*key, F.transform("sentences", marks).alias("marks"), sentence_words(F.col("sentences")).alias("words"))
+    return parts.select(*key, F.udf(summed, SUMS, useArrow=True)("words", F.lower("words"), "marks").alias("s")).select(*key, "s.*")
 
 
 def text_scores(texts: DataFrame, lexicon: DataFrame, key=KEY, text_col: str = "summary") -> DataFrame:
