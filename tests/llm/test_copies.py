@@ -9,7 +9,7 @@ import numpy as np
 from tickerlens.llm.components import components
 from tickerlens.llm.exact import exact_copies, without_exact_copies
 from tickerlens.llm.fingerprints import alike_documents, fingerprinted, likeness
-from tickerlens.llm.lines import connected, line_copies, similarity
+from tickerlens.llm.lines import are_similar, close_lines, connected, edits_found, line_copies, similarity
 from tickerlens.llm.near import COORDINATES, common_counts, near_copies, suspects, without_near_copies
 from tickerlens.llm.passages import without_repeated_passages
 
@@ -212,3 +212,22 @@ def test_empty_tables(spark, odd_docs):
     none = odd_docs.where("false")
     for operator in (exact_copies, near_copies, without_repeated_passages, line_copies, alike_documents):
         assert operator(none).count() == 0, operator
+
+
+def test_lines_of_small_groups_are_linked_in_one_pass():
+    sketch = np.random.default_rng(1).integers(0, 256, (6, 32)).astype(np.uint8)
+    sketch[2], sketch[4] = sketch[0], sketch[0]
+    sketch[4, :20] += 1
+    sketch[5] = sketch[1]
+    a, b = close_lines(np.array([7, 8, 7, 7, 7, 8]), sketch, np.arange(10, 16), np.array([50, 50, 50, 50, 50, 90]))
+    # Line 4 shares too few places with 0 and 2, line 5 is too long for 1.
+    assert {frozenset(pair) for pair in zip(a.tolist(), b.tolist())} == {frozenset((10, 12))}
+
+
+def test_similar_lines_are_told_without_their_exact_distance():
+    rng = random.Random(2)
+    for _ in range(300):
+        a = "".join(rng.choice("abcd ") for _ in range(rng.randrange(200)))
+        b = "".join(c if rng.random() > 0.15 else rng.choice(["", "x", c + "y"]) for c in a)
+        assert are_similar(a, b) == (similarity(a, b) >= 0.8), (a, b)
+        assert edits_found(a, b, len(a) + len(b)) >= round((1 - similarity(a, b)) * max(len(a), len(b)))
