@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import data_root
 from tickerlens.operators.news_windows import window_counts
 from tickerlens.plans import price_news
+from tickerlens.schemas import RAW_TABLES
 
 
 def test_window_counts_match_brute_force(spark):
@@ -30,3 +31,16 @@ def test_jobs_match_sql(spark, folder, job, sql):
     want = duck_rows(sql, path)
     assert want
     assert_same_rows(job(spark, path).collect(), want)
+
+
+def test_lead_lag_of_a_ticker_with_unchanging_tone(spark, scratch):
+    """Made-up prices and news. No article was downloaded, so each day is neutral: pairs, but nothing to correlate."""
+    at = lambda n: dt.datetime(2024, 1, 1 + n, 23)
+    bars = [("FLAT", f"2024-01-{1 + n:02} 00:00:00-05:00", *[10.0 + n % 3] * 4, 100, 0.0, 0.0, at(n)) for n in range(12)]
+    hits = [(n, "FLAT", f"https://news.example/{n}", "News", "Day", "Jan %d, 2024" % (1 + n), at(n)) for n in range(12)]
+    rows = {"price_bars": bars, "news_hits": hits, "article_pages": [], "lexicon": [("rise", 2.0, "valence")]}
+    for name, values in rows.items():
+        spark.createDataFrame(values, RAW_TABLES[name]).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    found = price_news.news_lead_lag(spark, scratch).collect()
+    assert len(found) == 11 and max(row.pairs for row in found) == 11
+    assert {row.correlation for row in found} == {None}

@@ -72,7 +72,9 @@ def news_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         move = F.when(F.col("score").isNotNull(), F.col(f"move{i}"))
         tone = F.when(F.col(f"move{i}").isNotNull(), F.col("score"))
         varied = (F.min(move) < F.max(move)) & (F.min(tone) < F.max(tone))
-        return F.struct(F.lit(lag).alias("lag"), F.count(move).alias("pairs"), F.when(varied, F.corr(tone, move)).alias("correlation"))
+        # Spark's own corr() divides by zero where one side never changes, even inside a condition.
+        correlation = F.try_divide(F.regr_sxy(tone, move), F.sqrt(F.regr_sxx(tone, move)) * F.sqrt(F.regr_syy(tone, move)))
+        return F.struct(F.lit(lag).alias("lag"), F.count(move).alias("pairs"), F.when(varied, correlation).alias("correlation"))
 
     return moves.groupBy("ticker").agg(F.array(*[pair(i, lag) for i, lag in enumerate(LAGS)]).alias("lags")).select("ticker", F.inline("lags"))
 
