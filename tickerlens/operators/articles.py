@@ -12,6 +12,7 @@ from tickerlens.operators.summaries import summarize_texts
 PAGE_COLUMNS = ["page_id", "url", "fetched_at", "ok", "media_host", "title", "body"]
 #: What tells the downloads of a url apart and which is the latest.
 DOWNLOAD = ["url", "fetched_at", "page_id"]
+PAGE_CLASSES = "url string, fetched_at timestamp, page_id long, pos double, neg double, class string"
 ARTICLE_COLUMNS = ["ticker", "link", "date", "media", "headline", "fetched", "page_id", "title", "body"]
 
 
@@ -108,10 +109,19 @@ def article_summaries(pairs: DataFrame, extracted: DataFrame, lexicon: DataFrame
     return with_page_values(pairs, page_summaries(extracted, lexicon), {"n_sentences": 0, "summary": ""})
 
 
+def page_classes(extracted: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Polarity sums and class of every successful download, in the layout of PAGE_CLASSES."""
+    return text_classes(page_summaries(extracted, lexicon), lexicon, DOWNLOAD)
+
+
+def with_page_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each article with the polarity sums and class of its latest download; neutral where none succeeded."""
+    return with_page_values(pairs, classes, {"pos": 0.0, "neg": 0.0, "class": "neutral"})
+
+
 def article_classes(pairs: DataFrame, extracted: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each article's polarity sums and class; neutral where no download succeeded."""
-    classes = text_classes(page_summaries(extracted, lexicon), lexicon, DOWNLOAD)
-    return with_page_values(pairs, classes, {"pos": 0.0, "neg": 0.0, "class": "neutral"})
+    return with_page_classes(pairs, page_classes(extracted, lexicon))
 
 
 def article_scores(pairs: DataFrame, extracted: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -91,17 +91,18 @@ def sentiment_signal_stream(spark: SparkSession, hit_landing: str, page_landing:
                             interval: str | None = None):
     """Keep the week-back daily sentiment signal current as hits and pages arrive.
 
-    Both streams land in stored tables (each batch under its own batch id, so
-    a replay rewrites rather than adds); the tickers a batch touches (its hits'
-    tickers and the tickers of its pages' links) are then rescored from the
-    stored rows and their signal partitions replaced.
+    Hits land in a stored table, and pages in one of their polarity classes:
+    each page is scored once, when it arrives. (Each batch is stored under its
+    own batch id, so a replay rewrites rather than adds.) The tickers a batch
+    touches (its hits' tickers and the tickers of its pages' links) are then
+    counted again from the stored rows and their signal partitions replaced.
     """
-    from tickerlens.operators.articles import article_classes, article_pairs, extract_pages
+    from tickerlens.operators.articles import PAGE_CLASSES, extract_pages, page_classes, with_page_classes
     from tickerlens.operators.sentiment import trailing_series
     from tickerlens.sources.news import ingest_hits
     from tickerlens.sources.universe import listed_tickers
 
-    hits_log, pages_log = os.path.join(store, "hits"), os.path.join(store, "pages")
+    hits_log, classes_log = os.path.join(store, "hits"), os.path.join(store, "page_classes")
     signal = os.path.join(store, "signal")
     listed = listed_tickers(universe).select("ticker")
     hit_cols = [f.name for f in NEWS_HITS.fields]
@@ -111,13 +112,14 @@ def sentiment_signal_stream(spark: SparkSession, hit_landing: str, page_landing:
         page_stream(spark, page_landing, files_per_batch).select(F.struct(*page_cols).alias("page")), allowMissingColumns=True)
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        new_hits = batch.where(F.col("hit").isNotNull()).select("hit.*")
-        new_pages = batch.where(F.col("page").isNotNull()).select("page.*")
-        new_hits.write.mode("overwrite").parquet(os.path.join(hits_log, f"batch_id={batch_id}"))
-        new_pages.write.mode("overwrite").parquet(os.path.join(pages_log, f"batch_id={batch_id}"))
+        new = f"batch_id={batch_id}"
+        pages = extract_pages(batch.where(F.col("page").isNotNull()).select("page.*"))
+        batch.where(F.col("hit").isNotNull()).select("hit.*").write.mode("overwrite").parquet(os.path.join(hits_log, new))
+        page_classes(pages, lexicon).write.mode("overwrite").parquet(os.path.join(classes_log, new))
+        new_hits = spark.read.schema(NEWS_HITS).parquet(os.path.join(hits_log, new))
+        new_pages = spark.read.schema(PAGE_CLASSES).parquet(os.path.join(classes_log, new))
         all_hits = ingest_hits(spark.read.schema(NEWS_HITS).parquet(hits_log).select(*hit_cols))
-        all_pages = spark.read.schema(ARTICLE_PAGES).parquet(pages_log).select(*page_cols)
+        all_pages = spark.read.schema(PAGE_CLASSES).parquet(classes_log).drop("batch_id")
         touched = (
             new_hits.select("ticker")
             .unionByName(all_hits.join(new_pages.select(F.col("url").alias("link")), "link", "left_semi").select("ticker"))
@@ -129,15 +131,12 @@ def sentiment_signal_stream(spark: SparkSession, hit_landing: str, page_landing:
         else:
             unseen = listed
         touched = touched.unionByName(unseen).distinct()
-        hits_t = all_hits.join(touched, "ticker", "left_semi")
-        pages_t = all_pages.join(hits_t.select(F.col("link").alias("url")).distinct(), "url", "left_semi")
-        classified = article_classes(article_pairs(hits_t), extract_pages(pages_t), lexicon)
-        series = trailing_series(classified, touched, end, days)
+        pairs = all_hits.join(touched, "ticker", "left_semi").groupBy("ticker", "link").agg(F.min("published_date").alias("date"))
+        series = trailing_series(with_page_classes(pairs, all_pages), touched, end, days)
         (
             series.repartition("ticker").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("ticker").parquet(signal)
         )
-        batch.unpersist()
 
     writer = merged.writeStream.foreachBatch(rescore).option("checkpointLocation", os.path.join(store, "checkpoint"))
     query = start(writer, interval)
