@@ -1,11 +1,12 @@
 """Repeated byte strings against brute force."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from tickerlens.llm.substrings import repeated_places, sorted_suffixes, without_repeated_strings
+from tickerlens.llm.substrings import repeated_places, segments, segments_by_part, sorted_suffixes, without_repeated_strings
 
 
 def brute_force(texts: dict[int, bytes], length: int) -> dict[int, tuple[bytes, list]]:
@@ -51,6 +52,20 @@ def test_small_buckets_find_the_same(spark):
     assert covered(repeated_places(docs, bucket_bytes=500)) == covered(repeated_places(docs)) != set()
 
 
+def test_runs_of_many_texts_take_little_memory():
+    rng = np.random.default_rng(5)
+    data = rng.integers(97, 123, 6 << 20).astype(np.uint8)
+    offsets = np.append(np.arange(0, len(data), 3000), len(data))
+    whole = segments(data, offsets, 50)
+    tracemalloc.start()
+    found = segments_by_part(data, offsets, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all((a == b).all() for a, b in zip(found, whole))
+    # Found at once, they take more than 40 times the text.
+    assert peak < 20 * len(data)
+
+
 def test_equal_suffixes_stand_together():
     rng = np.random.default_rng(7)
     for letters, n in ((2, 400), (3, 3000), (1, 300), (250, 2000)):

@@ -30,7 +30,11 @@ LENGTH = 50
 GROUP = 16
 #: Each bucket gets the suffixes of about so many bytes of text.
 BUCKET_BYTES = 2 << 20
-SLICE_BYTES = 4 << 20
+#: Runs of suffixes are packed together for so many bytes of text, and found in parts of it, which bounds the memory of a task.
+SLICE_BYTES = 8 << 20
+PART_BYTES = 1 << 20
+#: Texts meet the places found in them in groups of about so many bytes.
+GROUP_BYTES = 8 << 20
 PERIOD = 16
 #: Every difference modulo 16 is that of two of these.
 COVER = np.array([0, 1, 2, 5, 8])
@@ -157,31 +161,53 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return least[start], start, last + length, run_hashes(groups, start, last + width), np.searchsorted(offsets, start, "right") - 1
 
 
+def segments_by_part(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """``segments`` of many texts, found for about PART_BYTES of them at a time."""
+    found, row = [], 0
+    while row < len(offsets) - 1:
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PART_BYTES, "right")) - 1)
+        at = offsets[row]
+        value, start, end, content, of = segments(data[at:offsets[stop]], offsets[row:stop + 1] - at, length)
+        found.append((value, start + at, end + at, content, of + row))
+        row = stop
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
 def _pack(values: np.ndarray | bytes) -> bytes:
-    return pa.Codec("zstd", compression_level=3).compress(np.ascontiguousarray(values) if isinstance(values, np.ndarray) else values, asbytes=True)
+    """Compressed bytes; of numbers all first bytes come first, then all second ones, as those resemble each other."""
+    if isinstance(values, np.ndarray):
+        values = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return pa.Codec("zstd", compression_level=3).compress(values, asbytes=True)
 
 
 def _unpack(value: bytes, kind: type, count: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(value, count * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind)
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(value, count * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, count).T).view(kind).reshape(count)
 
 
 DEALT = "bucket long, n long, n_bytes long, doc_id binary, start binary, size binary, text binary"
 PLACES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
 
-def repeated_places(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+
+
+def repeated_places(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = BUCKET_BYTES, n_bytes: int | None = None) -> DataFrame:
     """Where documents hold byte strings of ``length`` that start in a document with a smaller id too.
 
     Columns doc_id, start and end (bytes). Places may overlap and repeat.
+    ``n_bytes`` is the size of all texts, if the caller knows it.
     """
     ship_package()
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes + 1
+    buckets = (text_bytes(texts) if n_bytes is None else n_bytes) // bucket_bytes + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in slices(batch.column(1), SLICE_BYTES):
-                value, start, end, content, row = segments(data, offsets, length)
+                value, start, end, content, row = segments_by_part(data, offsets, length)
                 if not len(value):
                     continue
                 ids = batch.column(0).to_numpy()[low:high]
@@ -245,36 +271,64 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
     empty. Rows that repeat a doc_id count as one document, and what is found in
     one of them is removed from all; a row without doc_id stays whole.
     """
-    places = repeated_places(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("places")).withColumnRenamed("doc_id", "_id")
+    ship_package()
+    n_bytes = text_bytes(docs)
+    groups = n_bytes // GROUP_BYTES + 1
+    # Rows without doc_id have no places and go anywhere.
+    group = lambda key: F.pmod(F.xxhash64(key), F.lit(groups)).alias("part")
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    return texts.join(places, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "places.start", "places.end").mapInArrow(
+    texts = texts.select(group(F.coalesce("doc_id", F.monotonically_increasing_id())), "doc_id", "text")
+    places = repeated_places(docs, length, n_bytes=n_bytes).select(group(F.col("doc_id")), "doc_id", "start", "end")
+    return texts.mapInArrow(_packed_texts, PACKED).groupBy("part").cogroup(places.groupBy("part")).applyInArrow(
         _cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start long, end long>>")
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()),
-                        ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
+PACKED = "part long, doc_id array<long>, size array<long>, text binary"
+KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()),
+                  ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
+
+
+def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of a batch that go to the same group in one compressed row, which takes less room in a shuffle."""
+    schema = pa.schema([("part", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("size", pa.list_(pa.int64())), ("text", pa.binary())])
     for batch in batches:
+        part = batch.column(0).to_numpy()
+        order = np.argsort(part, kind="stable")
         rows = []
-        for doc_id, text, start, end in zip(*batch.columns):
-            text, removed, kept, at = text.as_py(), [], [], 0
-            if start.is_valid:
-                start, end = start.values.to_numpy(), end.values.to_numpy()
-                order = np.argsort(start)
-                start, reach = start[order], np.minimum(np.maximum.accumulate(end[order]), len(text))
-                opens = np.append(True, start[1:] > reach[:-1])
-                for i, j in zip(start[opens].tolist(), reach[np.append(opens[1:], True)].tolist()):
-                    if i < j:
-                        removed.append({"start": i, "end": j})
-                        kept.append(text[at:i])
-                        at = j
-            rows.append({"doc_id": doc_id.as_py(), "n_bytes": len(text), "kept": b"".join([*kept, text[at:]]), "removed": removed})
-            if len(rows) == 500:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows = []
+        for members in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
+            texts = batch.column(2).take(pa.array(members)).to_pylist()
+            rows.append({"part": int(part[members[0]]), "doc_id": batch.column(1).take(pa.array(members)).to_pylist(),
+                         "size": list(map(len, texts)), "text": _pack(b"".join(texts))})
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _cut(packed: pa.Table, places: pa.Table) -> pa.Table:
+    """Each text of a group without the places found in it."""
+    doc, start, end = (places.column(c).to_numpy() for c in ("doc_id", "start", "end"))
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], end[order]
+    ids, sizes, kept, removed = [], [], [], []
+    for row in packed.select(["doc_id", "size", "text"]).to_pylist():
+        texts, at = pa.decompress(row["text"], sum(row["size"]), codec="zstd", asbytes=True), 0
+        for doc_id, size in zip(row["doc_id"], row["size"]):
+            text, at = texts[at:at + size], at + size
+            first, last = (0, 0) if doc_id is None else (np.searchsorted(doc, doc_id, side) for side in ("left", "right"))
+            runs, parts, done = [], [], 0
+            if first < last:
+                begin, reach = start[first:last], np.minimum(np.maximum.accumulate(end[first:last]), size)
+                opens = np.append(True, begin[1:] > reach[:-1])
+                for i, j in zip(begin[opens].tolist(), reach[np.append(opens[1:], True)].tolist()):
+                    if i < j:
+                        runs.append({"start": i, "end": j})
+                        parts.append(text[done:i])
+                        done = j
+            ids.append(doc_id)
+            sizes.append(size)
+            kept.append(b"".join([*parts, text[done:]]))
+            removed.append(runs)
+    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip((ids, sizes, kept, removed), KEPT.types)], schema=KEPT)
+
+
 def document_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 50 bytes that an earlier one has."""
     size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
